@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from sitelens.functions.geo import EARTH_RADIUS_KM, in_study_box
 from sitelens.operators.common import SITE_KEY
 from sitelens.operators.spatial import nearest_k, radius_pairs
-from sitelens.plans.site_master import site_master_frame
-from sitelens.plans.stations import peak_band_frame, station_master_frame
-from sitelens.session import write_stage
+from sitelens.plans.site_master import site_master_table
+from sitelens.plans.stations import peak_band_frame, station_master_table
+from sitelens.session import staged
 from sitelens.sources.tables import read_table
 
 # Quarter of the regional statistics attached to sites.
@@ -42,11 +42,17 @@ CORE_FEATURES = [
 
 def sites_frame(spark: SparkSession, root: str) -> DataFrame:
     """Sites with coordinates inside the study box (one row per site master row)."""
-    return site_master_frame(spark, root).where(in_study_box("lat", "lon"))
+    return site_master_table(spark, root).where(in_study_box("lat", "lon"))
 
 
 def station_points(spark: SparkSession, root: str) -> DataFrame:
-    return station_master_frame(spark, root)
+    """Station master rows (one point per station key)."""
+    return station_master_table(spark, root)
+
+
+def station_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw station rows (one point per station and line)."""
+    return read_table(spark, root, "stations").select("station_id", "lat", "lon")
 
 
 def bus_points(spark: SparkSession, root: str) -> DataFrame:
@@ -240,23 +246,27 @@ def region_income_quarter(spark: SparkSession, root: str, quarter: int = STATS_Q
     """One row per region code: income of the quarter (copies collapsed)."""
     return (
         read_table(spark, root, "region_income").where(F.col("quarter") == quarter)
-        .groupBy("region_code").agg(F.first("avg_income", ignorenulls=True).alias("avg_income"))
+        .groupBy("region_code").agg(F.max("avg_income").alias("avg_income"))
     )
 
 
 def region_workers_quarter(spark: SparkSession, root: str, quarter: int = STATS_QUARTER) -> DataFrame:
     return (
         read_table(spark, root, "region_workers").where(F.col("quarter") == quarter)
-        .groupBy("region_code").agg(F.first("workers", ignorenulls=True).alias("workers"))
+        .groupBy("region_code").agg(F.max("workers").alias("workers"))
     )
 
 
 def core_features_frame(spark: SparkSession, root: str) -> DataFrame:
     """The seven core features per site (lazy plan)."""
     sites = sites_frame(spark, root)
-    stations = station_points(spark, root)
+    stations = station_rows(spark, root)
     shops = read_table(spark, root, "shops").select("lat", "lon", "major_category")
-    near = nearest_station_frame(sites, stations).select(*SITE_KEY, "dist_station_km")
+    near = nearest_k(
+        sites.select(*SITE_KEY, "lat", "lon"),
+        stations.select(F.col("station_id").alias("_st_id"), F.col("lat").alias("_st_lat"), F.col("lon").alias("_st_lon")),
+        1, left_key=SITE_KEY, right_order=["_st_id"], right_lat="_st_lat", right_lon="_st_lon", start_km=2.0,
+    ).select(*SITE_KEY, F.round("dist_km", 4).alias("dist_station_km"))
     st = coordinate_counts(sites.select(*SITE_KEY, "lat", "lon"), stations.select("lat", "lon"),
                            {"stations_500m": (0.5, F.lit(1))}).select(*SITE_KEY, "stations_500m")
     bus = coordinate_counts(sites.select(*SITE_KEY, "lat", "lon"), bus_points(spark, root),
@@ -276,9 +286,14 @@ def core_features_frame(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*SITE_KEY, "s", "lat", "lon", *CORE_FEATURES)
 
 
+def core_table(spark: SparkSession, root: str) -> DataFrame:
+    """The staged core feature table: built and written once per session, then reused."""
+    return staged(spark, root, "site_features_core", lambda: core_features_frame(spark, root))
+
+
 def site_features_core(spark: SparkSession, root: str) -> DataFrame:
     """Core per-site feature table (transit, bus, shops, competition, income), staged for later jobs."""
-    return write_stage(core_features_frame(spark, root), spark, "site_features_core", root)
+    return core_table(spark, root)
 
 
 def distance_to_anchors(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.session import write_stage
+from sitelens.session import staged
 from sitelens.sources.tables import read_table
 
 # The target chain's brand name.
@@ -156,6 +156,11 @@ def site_master_frame(spark: SparkSession, root: str) -> DataFrame:
     return chain.unionByName(registry)
 
 
+def site_master_table(spark: SparkSession, root: str) -> DataFrame:
+    """The staged site table: built and written once per session, then reused."""
+    return staged(spark, root, "site_master", lambda: site_master_frame(spark, root))
+
+
 def build_site_master(spark: SparkSession, root: str) -> DataFrame:
     """Unite chain stores and registry listings into the labelled site table and stage it."""
-    return write_stage(site_master_frame(spark, root), spark, "site_master", root)
+    return site_master_table(spark, root).select(*SITE_COLUMNS)

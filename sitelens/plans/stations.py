@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.geo import in_study_box
 from sitelens.functions.keys import line_key, station_key
 from sitelens.operators.common import attach_scalars
-from sitelens.session import write_stage
+from sitelens.session import staged
 from sitelens.sources.tables import HOURS, RIDERSHIP_COUNT_COLUMNS, read_table
 
 # Month and day count of the daily-volume window.
@@ -94,9 +94,14 @@ def station_master_frame(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def station_master_table(spark: SparkSession, root: str) -> DataFrame:
+    """The staged station master: built and written once per session, then reused."""
+    return staged(spark, root, "station_master", lambda: station_master_frame(spark, root))
+
+
 def build_station_master(spark: SparkSession, root: str) -> DataFrame:
     """One row per station key: mean position, lines served, daily riders; staged for features."""
-    return write_stage(station_master_frame(spark, root), spark, "station_master", root)
+    return station_master_table(spark, root)
 
 
 def peak_band_frame(ridership: DataFrame, bands=PEAK_BANDS) -> DataFrame:

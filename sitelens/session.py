@@ -55,6 +55,27 @@ def write_stage(df: DataFrame, spark: SparkSession, name: str, source_root: str
     return spark.read.parquet(path)
 
 
+_STAGED: dict[tuple[str, str, str], str] = {}
+
+
+def staged(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """Build a table once per session and input folder, write it, and reuse it.
+
+    ``build()`` returns the lazy plan of the table.  The first call writes it
+    to a fresh staged folder; later calls in the same application read that
+    Parquet table back instead of recomputing the plan.  Reading back also
+    cuts the lineage, so a lost executor re-reads the table rather than
+    recomputing every upstream join.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), name)
+    path = _STAGED.get(key)
+    if path is None:
+        path = stage_path(spark, name, root)
+        build().write.mode("errorifexists").parquet(path)
+        _STAGED[key] = path
+    return spark.read.parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitelens",
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for command-line runs and tests.
