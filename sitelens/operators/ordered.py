@@ -95,3 +95,21 @@ def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, rank_col
 
 def group_sizes(df: DataFrame, group_cols: list[str], name: str = "group_n") -> DataFrame:
     return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))
+
+
+def row_positions(df: DataFrame, order_col: str, tie_cols: list[str], *, group_cols: list[str] | None = None,
+                  descending: bool = False, name: str = "position") -> DataFrame:
+    """Exact 1-based position of every row ordered by ``order_col`` then ``tie_cols`` (ascending).
+
+    Positions of distinct values come from the bucketed running count; only
+    rows sharing one value are ordered by a window, so no task sees more than
+    one value's ties.  Null values get no position.
+    """
+    group_cols = group_cols or []
+    vc = value_counts(df, group_cols, order_col)
+    rs = running_sums(vc, group_cols, order_col, ["n"], descending=descending).select(
+        *group_cols, order_col, "before_n", F.col("n").alias("_ties"))
+    j = df.join(rs, [*group_cols, order_col], "inner")
+    tie = Window.partitionBy(*group_cols, order_col).orderBy(*[F.col(c) for c in tie_cols])
+    within = F.when(F.col("_ties") > 1, F.row_number().over(tie)).otherwise(F.lit(1))
+    return j.withColumn(name, (F.col("before_n") + within).cast("bigint")).drop("before_n", "_ties")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from sitelens.functions.geo import EARTH_RADIUS_KM, haversine_km
+from sitelens.session import ensure_checkpoint_dir
 
 # Largest number of hot cells whose salt counts may be broadcast.
 MAX_HOT_CELLS = 100_000
@@ -230,5 +231,10 @@ def nearest_k(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
+    # materialise to the shared checkpoint folder: the rounds' caches can then be
+    # released, and a lost executor re-reads the result instead of redoing every round
+    ensure_checkpoint_dir(spark)
+    out = out.checkpoint(eager=True)
+    for c in cached:
+        c.unpersist()
     return out

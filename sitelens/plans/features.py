@@ -320,3 +320,37 @@ def transit_rich_untargeted_sites(spark: SparkSession, root: str, top: int = 20)
 
     w = Window.orderBy(F.desc("riders_500m"), F.asc("source_id"), F.asc("source"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "source", "source_id", "riders_500m", "dist_target_km")
+
+
+def point_features(spark: SparkSession, root: str, points: DataFrame, key: str = "landmark_id") -> DataFrame:
+    """The seven core features for arbitrary new points (for example planned openings).
+
+    ``points`` holds ``key``, ``lat``, ``lon`` and optionally ``region_code``.
+    Counts use the same radii and tables as for sites; ``cafes_500m`` counts
+    all sites within 0.5 km, since a new point is not itself a site.
+    """
+    pts = points.select(key, "lat", "lon", *(["region_code"] if "region_code" in points.columns else []))
+    if "region_code" not in pts.columns:
+        pts = pts.withColumn("region_code", F.lit(None).cast("long"))
+    left = pts.select(F.col(key).alias("source_id"), F.lit("point").alias("source"), "lat", "lon")
+    stations = station_rows(spark, root)
+    near = nearest_k(
+        left, stations.select(F.col("station_id").alias("_st_id"), F.col("lat").alias("_st_lat"), F.col("lon").alias("_st_lon")),
+        1, left_key=SITE_KEY, right_order=["_st_id"], right_lat="_st_lat", right_lon="_st_lon", start_km=2.0,
+    ).select(*SITE_KEY, F.round("dist_km", 4).alias("dist_station_km"))
+    shops = read_table(spark, root, "shops").select("lat", "lon", "major_category")
+    st = coordinate_counts(left, stations.select("lat", "lon"), {"stations_500m": (0.5, F.lit(1))}).select(*SITE_KEY, "stations_500m")
+    bus = coordinate_counts(left, bus_points(spark, root), {"bus_300m": (0.3, F.lit(1))}).select(*SITE_KEY, "bus_300m")
+    shop = coordinate_counts(
+        left, shops,
+        {"food_500m": (0.5, (F.col("major_category") == FOOD_MAJOR).cast("int")),
+         "retail_500m": (0.5, (F.col("major_category") == RETAIL_MAJOR).cast("int"))},
+    ).select(*SITE_KEY, "food_500m", "retail_500m")
+    cafes = coordinate_counts(left, sites_frame(spark, root).select("lat", "lon"), {"cafes_500m": (0.5, F.lit(1))}).select(
+        *SITE_KEY, "cafes_500m")
+    out = left
+    for part in (near, st, bus, shop, cafes):
+        out = out.join(part, SITE_KEY, "left")
+    out = out.join(pts.select(F.col(key).alias("source_id"), "region_code"), "source_id", "left")
+    out = out.join(F.broadcast(region_income_quarter(spark, root)), "region_code", "left")
+    return out.select(F.col("source_id").alias(key), "lat", "lon", *CORE_FEATURES)

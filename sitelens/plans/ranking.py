@@ -169,7 +169,7 @@ def pu_score_curve_frame(scored: DataFrame, points: int = PU_CURVE_POINTS) -> Da
     top down, so no row is ever paired with every threshold.
     """
     rng = scored.agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-                     F.count_if(F.col("s") == 1).alias("_P"), F.count(F.lit(1)).alias("_N"))
+                     F.count_if(F.col("s") == 1).alias("_npos"), F.count(F.lit(1)).alias("_nall"))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
 
     def thr(i):
@@ -180,15 +180,15 @@ def pu_score_curve_frame(scored: DataFrame, points: int = PU_CURVE_POINTS) -> Da
     rows = rows.withColumn("_b", guess)
     rows = rows.withColumn("_b", F.when(F.col("score") < thr(F.col("_b")), F.col("_b") - 1).otherwise(F.col("_b")))
     rows = rows.withColumn("_b", F.when((F.col("_b") < points) & (F.col("score") >= thr(F.col("_b") + 1)), F.col("_b") + 1).otherwise(F.col("_b")))
-    per = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("s") == 1).alias("_p"))
+    per = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"), F.count_if(F.col("s") == 1).alias("_bp"))
     grid = rng.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("i"))
     grid = grid.withColumn("threshold", thr(F.col("i")))
     g = grid.join(per, grid["i"] == per["_b"], "left")
     # the grid has a fixed number of rows, so one ordered window over it is cheap
     w = Window.orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    g = g.withColumn("k", F.sum(F.coalesce("_n", F.lit(0))).over(w)).withColumn("tp", F.sum(F.coalesce("_p", F.lit(0))).over(w))
-    recall = F.when(F.col("_P") > 0, F.col("tp") / F.col("_P"))
-    rate = F.when(F.col("_N") > 0, F.col("k") / F.col("_N"))
+    g = g.withColumn("k", F.sum(F.coalesce("_bn", F.lit(0))).over(w)).withColumn("tp", F.sum(F.coalesce("_bp", F.lit(0))).over(w))
+    recall = F.when(F.col("_npos") > 0, F.col("tp") / F.col("_npos"))
+    rate = F.when(F.col("_nall") > 0, F.col("k") / F.col("_nall"))
     res = g.select("i", "threshold", recall.alias("recall"), rate.alias("rate")).withColumn(
         "pu", F.when(F.col("rate") > 0, F.col("recall") * F.col("recall") / F.col("rate")))
     top = res.where(F.col("pu").isNotNull()).agg(F.max_by("i", F.struct(F.col("pu"), -F.col("threshold"))).alias("_best"))
