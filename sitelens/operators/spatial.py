@@ -195,6 +195,7 @@ def nearest_k(
     candidates in the whole table get all they have.
     """
     spark = left.sparkSession
+    ensure_checkpoint_dir(spark)
     pending = left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull())
     max_km = math.pi * earth_radius_km
     radius = start_km
@@ -221,10 +222,9 @@ def nearest_k(
             break
         done = top.where(F.col("_got") >= k)
         parts.append(done.drop("_got"))
-        pending = pending.join(done.select(*left_key).distinct(), left_key, "left_anti").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        cached.append(pending)
+        # checkpoint the rows still searching: each round's plan then starts from a
+        # short scan instead of nesting every earlier round
+        pending = pending.join(done.select(*left_key).distinct(), left_key, "left_anti").checkpoint(eager=True)
         if pending.limit(1).count() == 0:
             break
         radius *= growth
