@@ -1 +1,16 @@
-"""The jobs: each public function takes (spark, root) and returns a DataFrame."""
+"""Jobs of the library, one function per job taking (spark, root) where root holds the input tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect, tables as views under their names) for a job that has one."""
+    return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
