@@ -28,7 +28,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from sitelens.functions.geo import EARTH_RADIUS_KM, haversine_km
 from sitelens.session import ensure_checkpoint_dir
@@ -184,6 +183,7 @@ def nearest_k(
     dist_col: str = "dist_km",
     rank_col: str = "rank",
     dist_order: Column | None = None,
+    rows_per_cell: int | None = DEFAULT_ROWS_PER_CELL,
 ) -> DataFrame:
     """The ``k`` nearest right rows of every left row, ranked 1..k.
 
@@ -193,21 +193,37 @@ def nearest_k(
     for ranking (for example distances rounded to millimetres).  Left rows
     with a null coordinate get no rows; left rows with fewer than ``k``
     candidates in the whole table get all they have.
+
+    The first radius is sized from the right side's density (one aggregate:
+    the radius whose disc would hold about 4k right points if they were
+    spread evenly over their bounding box), so most rows finish in the first
+    round.  Each round's finished rows are checkpointed, and only unfinished
+    rows go on to the next, wider round.
     """
     spark = left.sparkSession
     ensure_checkpoint_dir(spark)
+    rl, ro = F.col(right_lat), F.col(right_lon)
+    right = right.where(rl.isNotNull() & ro.isNotNull())
+    st = right.agg(F.count(F.lit(1)).alias("n"), F.min(rl).alias("a"), F.max(rl).alias("b"),
+                   F.min(ro).alias("c"), F.max(ro).alias("d")).collect()[0]
+    if st["n"] == 0:
+        return left.limit(0).select(*left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
+                                    F.lit(None).cast("double").alias(dist_col), F.lit(None).cast("int").alias(rank_col))
+    lat_km = max((st["b"] - st["a"]) * 111.195, 1e-3)
+    lon_km = max((st["d"] - st["c"]) * 111.195 * math.cos(math.radians((st["a"] + st["b"]) / 2)), 1e-3)
+    estimate = 2.0 * math.sqrt(lat_km * lon_km * k / (math.pi * st["n"]))
+    radius = max(start_km, min(estimate, lat_km + lon_km))
+    cells = rows_per_cell if (rows_per_cell and st["n"] > rows_per_cell) else None
     pending = left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull())
     max_km = math.pi * earth_radius_km
-    radius = start_km
     parts = []
-    cached = []
     while True:
         final = radius >= max_km
         r = min(radius, max_km)
         pairs = radius_pairs(
             pending, right, r,
             left_lat=left_lat, left_lon=left_lon, right_lat=right_lat, right_lon=right_lon,
-            earth_radius_km=earth_radius_km, dist_col=dist_col,
+            earth_radius_km=earth_radius_km, dist_col=dist_col, rows_per_cell=cells,
         )
         if exclude is not None:
             pairs = pairs.where(~exclude)
@@ -215,26 +231,18 @@ def nearest_k(
         w = Window.partitionBy(*left_key).orderBy(order_dist, *[F.col(c) for c in right_order])
         top = pairs.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
         top = top.withColumn("_got", F.max(rank_col).over(Window.partitionBy(*left_key)))
-        top = top.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(top)
+        # checkpoint the round: later rounds and the result read it instead of recomputing it
+        top = top.where(F.col("_got") >= k) if not final else top
+        top = top.drop("_got").checkpoint(eager=True)
+        parts.append(top)
         if final:
-            parts.append(top.drop("_got"))
             break
-        done = top.where(F.col("_got") >= k)
-        parts.append(done.drop("_got"))
-        # checkpoint the rows still searching: each round's plan then starts from a
-        # short scan instead of nesting every earlier round
-        pending = pending.join(done.select(*left_key).distinct(), left_key, "left_anti").checkpoint(eager=True)
-        if pending.limit(1).count() == 0:
+        # rows still searching continue from a short, checkpointed plan
+        pending = pending.join(top.select(*left_key).distinct(), left_key, "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
             break
         radius *= growth
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    # materialise to the shared checkpoint folder: the rounds' caches can then be
-    # released, and a lost executor re-reads the result instead of redoing every round
-    ensure_checkpoint_dir(spark)
-    out = out.checkpoint(eager=True)
-    for c in cached:
-        c.unpersist()
     return out
