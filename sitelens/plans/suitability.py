@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.geo import DISTRICT_EARTH_RADIUS_KM
 from sitelens.operators.common import SITE_KEY, attach_scalars
-from sitelens.operators.learners import fit_mllib_bags, mllib_positive_probability
 from sitelens.operators.metrics import auc, youden
 from sitelens.operators.spatial import nearest_k, radius_pairs
 from sitelens.plans.districts import absorbed_table, rollup_frame
-from sitelens.plans.learning import (BAGS, FOLDS, SEED, apply_scaler, assign_spatial_folds, bag_membership, boosted_trees,
-                                     cv_bagged_mllib, fold_scalers, model_frame, random_forest)
+from sitelens.plans.learning import BAGS, FOLDS, apply_scaler, assign_spatial_folds, cv_bagged_trees, model_frame
 from sitelens.plans.personas import PERSONAS, CORE_PERSONAS, WEAK_PERSONAS, persona_table
 from sitelens.plans.profile import ENGINEERED, engineer_columns
 from sitelens.plans.ranking import bootstrap_auc_frame, with_percentile, with_quantile_bins
@@ -33,8 +31,6 @@ from sitelens.plans.site_master import site_master_table
 from sitelens.session import shared_root, staged
 from sitelens.sources.tables import read_table
 
-# Parallel MLlib fits submitted at once.
-PARALLEL_FITS = 8
 # Zone radius around campuses and the smallest zone that is scored.
 CAMPUS_RADIUS_KM = 1.0
 CAMPUS_MIN_SITES = 5
@@ -63,58 +59,49 @@ def append_run(spark: SparkSession, job: str, params: dict, metrics: dict) -> st
     return run_id
 
 
-def save_bagged_model(spark: SparkSession, name: str, models: dict, scaler: DataFrame, features: list[str],
-                      calibration: float, reference: DataFrame) -> str:
-    """Write bag models, scaler, feature order, calibration constant and reference scores to a fresh folder."""
+def save_tree_model(spark: SparkSession, name: str, model: dict, features: list[str], calibration: float,
+                    reference: DataFrame) -> str:
+    """Write the refitted (all-rows) trees, bin edges, scaler, feature order, calibration and reference scores."""
     path = f"{shared_root(spark)}/sitelens-models/{name}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    for (_, bag), m in models.items():
-        m.write().save(f"{path}/bags/{bag:04d}")
-    scaler.write.parquet(f"{path}/scaler")
+    keep = F.col("tset") == -1
+    model["splits"].where(keep).write.parquet(f"{path}/splits")
+    model["leaves"].where(keep).write.parquet(f"{path}/leaves")
+    if model.get("prior") is not None:
+        model["prior"].where(keep).write.parquet(f"{path}/prior")
+    model["scaler"].write.parquet(f"{path}/scaler")
     reference.write.parquet(f"{path}/reference_scores")
-    meta = {"features": features, "calibration": calibration, "bags": len(models), "model_class": type(next(iter(models.values()))).__name__}
+    meta = {"features": features, "calibration": calibration, "kind": model["kind"], "depth": model["depth"],
+            "edges": model["edges"], "model_cols": model["model_cols"]}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.text(f"{path}/meta")
     return path
 
 
-def load_bagged_model(spark: SparkSession, path: str) -> dict:
-    """Read a saved bagged model back: bag models, scaler, metadata and reference scores."""
-    from pyspark.ml import classification
-
+def load_tree_model(spark: SparkSession, path: str) -> dict:
+    """Read a saved tree model back."""
     meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
-    cls = getattr(classification, meta["model_class"])
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/bags")
-    fs = jvm_fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    bag_dirs = sorted(str(s.getPath()) for s in fs.listStatus(jvm_fs))
-    models = [cls.load(d) for d in bag_dirs]
-    return {"models": models, "scaler": spark.read.parquet(f"{path}/scaler"), "meta": meta,
-            "reference": spark.read.parquet(f"{path}/reference_scores")}
-
-
-def score_with_model(model: dict, points: DataFrame, key: list[str]) -> DataFrame:
-    """Mean bag probability of new points under a loaded model (scaler applied first)."""
-    feats = model["meta"]["features"]
-    scaled = apply_scaler(points, model["scaler"], feats, None)
-    parts = [mllib_positive_probability(m, scaled.select(*key, *feats), feats).select(*key, "p") for m in model["models"]]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
+    model = {"splits": spark.read.parquet(f"{path}/splits"), "leaves": spark.read.parquet(f"{path}/leaves"),
+             "edges": meta["edges"], "features": meta["features"], "depth": meta["depth"], "kind": meta["kind"],
+             "model_cols": meta["model_cols"], "group": [*meta["model_cols"], "tree"], "meta": meta,
+             "scaler": spark.read.parquet(f"{path}/scaler"), "reference": spark.read.parquet(f"{path}/reference_scores")}
+    if meta["kind"] == "boosting":
+        model["prior"] = spark.read.parquet(f"{path}/prior")
+    return model
+
+
+def score_with_tree_model(model: dict, points: DataFrame, key: list[str]) -> DataFrame:
+    """Mean bag probability of new points under a loaded tree model (scaler applied first)."""
+    from sitelens.operators import trees
+
+    feats = model["features"]
+    scaled = apply_scaler(points, model["scaler"], feats, None).withColumn("tset", F.lit(-1))
+    pred = trees.predict if model["kind"] == "forest" else trees.predict_boosting
+    scored = pred(model, scaled, ["tset"], out="score_raw").select(*key, "score_raw")
     c = max(model["meta"]["calibration"], 1e-6)
-    return allp.groupBy(*key).agg(F.avg("p").alias("score_raw")).withColumn(
-        "score_cal", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("score_raw") / F.lit(c))))
+    return scored.withColumn("score_cal", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("score_raw") / F.lit(c))))
 
 
 # ---------------------------------------------------------------- bagged fits
 
-def refit_all(frame: DataFrame, features: list[str], make_estimator, bags: int, seed: int = SEED) -> tuple[dict, DataFrame]:
-    """Fit ``bags`` bags on every row (scaler over all rows) for scoring new points."""
-    scaler = fold_scalers(frame, features, None)
-    scaled = apply_scaler(frame, scaler, features, None)
-    mem = bag_membership(frame.withColumn("tsets", F.array(F.lit(0))), bags=bags, seed=seed)
-    train = mem.join(scaled.select(*SITE_KEY, *features), SITE_KEY, "inner").select("tset", "bag", F.col("s").alias("y"), "w", *features)
-    models = fit_mllib_bags(train, ["tset", "bag"], features, make_estimator, parallel=PARALLEL_FITS)
-    return models, scaler
-
-
 def calibrated(scores: DataFrame, label: str = "s") -> DataFrame:
     """score_pct by average rank and score_cal = clip(raw / c) with c the mean raw score of positives."""
     c = scores.agg(F.greatest(F.coalesce(F.avg(F.when(F.col(label) == 1, F.col("score_raw"))), F.lit(0.0)), F.lit(1e-6)).alias("_c"))
@@ -123,16 +110,28 @@ def calibrated(scores: DataFrame, label: str = "s") -> DataFrame:
     return out.withColumn("score_cal", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("score_raw") / F.col("_c")))).drop("_c")
 
 
-def site_score_frame(spark: SparkSession, root: str, bags: int = BAGS) -> DataFrame:
-    frame = model_frame(spark, root)
-    held = cv_bagged_mllib(frame, ENGINEERED, boosted_trees(), bags, parallel=PARALLEL_FITS).withColumnRenamed("score", "score_raw")
-    out = calibrated(held.select(*SITE_KEY, "s", "score_raw"))
-    return out.select(*SITE_KEY, F.col("s").cast("int").alias("s"), "score_raw", "score_pct", "score_cal")
+# Boosted trees of the site model: rounds, depth and shrinkage.
+SITE_BOOSTING = {"rounds": 150, "depth": 3, "step": 0.1}
+# Forests of the district model: trees per bag, depth and smallest leaf.
+DISTRICT_FOREST = {"trees": 50, "depth": 6, "min_leaf": 2}
+
+_SITE_MODELS: dict = {}
+
+
+def _site_fit(spark: SparkSession, root: str):
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _SITE_MODELS:
+        frame = model_frame(spark, root)
+        held, model = cv_bagged_trees(frame, ENGINEERED, "boosting", BAGS, refit=True, **SITE_BOOSTING)
+        out = calibrated(held.withColumnRenamed("score", "score_raw").select(*SITE_KEY, "s", "score_raw"))
+        scores = out.select(*SITE_KEY, F.col("s").cast("int").alias("s"), "score_raw", "score_pct", "score_cal")
+        _SITE_MODELS[key] = (scores, model)
+    return _SITE_MODELS[key]
 
 
 def site_score_table(spark: SparkSession, root: str) -> DataFrame:
     """Held-out site scores, written once per session for the jobs that use them."""
-    return staged(spark, root, "site_scores", lambda: site_score_frame(spark, root))
+    return staged(spark, root, "site_scores", lambda: _site_fit(spark, root)[0])
 
 
 def site_suitability(spark: SparkSession, root: str) -> DataFrame:
@@ -145,21 +144,18 @@ def site_suitability(spark: SparkSession, root: str) -> DataFrame:
     the run history.
     """
     scores = site_score_table(spark, root)
-    frame = model_frame(spark, root)
     c = scores.agg(F.avg(F.when(F.col("s") == 1, F.col("score_raw")))).collect()[0][0] or 0.0
-    models, scaler = refit_all(frame, ENGINEERED, boosted_trees(), BAGS)
-    path = save_bagged_model(spark, "site_suitability", models, scaler, ENGINEERED, max(c, 1e-6),
-                             scores.select(*SITE_KEY, "score_raw"))
-    reloaded = load_bagged_model(spark, path)
+    model = _site_fit(spark, root)[1]
+    path = save_tree_model(spark, "site_suitability", model, ENGINEERED, max(c, 1e-6), scores.select(*SITE_KEY, "score_raw"))
+    reloaded = load_tree_model(spark, path)
     from sitelens.plans.features import point_features
 
-    new_points = point_features(spark, root, _opening_points(spark, root))
-    new_scores = score_with_model(reloaded, new_points.select("landmark_id", *engineer_columns()), ["landmark_id"])
+    new_points = point_features(spark, root, _opening_points(spark, root)).select("landmark_id", *engineer_columns())
+    new_scores = score_with_tree_model(reloaded, new_points, ["landmark_id"])
     new_scores.write.parquet(f"{path}/new_point_scores")
     pooled = auc(scores, [], "score_raw").collect()[0]["auc"]
-    append_run(spark, "site_suitability", {"learner": "boosted_trees", "rounds": 150, "depth": 3, "step": 0.1,
-                                           "bags": BAGS, "folds": FOLDS, "model_path": path},
-               {"auc": pooled, "calibration": c})
+    append_run(spark, "site_suitability", {"learner": "boosted_trees", **SITE_BOOSTING, "bags": BAGS, "folds": FOLDS,
+                                           "model_path": path}, {"auc": pooled, "calibration": c})
     return scores
 
 
@@ -185,7 +181,8 @@ def district_score_frame(spark: SparkSession, root: str, assigned: DataFrame | N
     if counts["p"] < MIN_DISTRICTS_PER_LABEL or counts["u"] < MIN_DISTRICTS_PER_LABEL:
         raise InsufficientLabelsError(
             f"district model needs {MIN_DISTRICTS_PER_LABEL} districts of each label, found {counts['p']} and {counts['u']}")
-    held = cv_bagged_mllib(frame, ENGINEERED, random_forest(), bags, parallel=PARALLEL_FITS)
+    held, model = cv_bagged_trees(frame, ENGINEERED, "forest", bags, refit=True, **DISTRICT_FOREST)
+    _MODELS[("district_fit", spark.sparkContext.applicationId, root, id(assigned))] = model
     scored = with_percentile(held.select(*SITE_KEY, "s", "score"))
     return scored.select(F.col("source_id").alias("district"), F.col("s").cast("int").alias("y"), "score", "score_pct")
 
@@ -198,13 +195,11 @@ def district_model(spark: SparkSession, root: str) -> dict:
     """The refitted district model, saved and read back (once per session)."""
     key = ("district_model", spark.sparkContext.applicationId, root)
     if key not in _MODELS:
-        frame = district_frame(spark, root)
-        models, scaler = refit_all(frame, ENGINEERED, random_forest(), BAGS)
         oof = district_score_table(spark, root)
-        path = save_bagged_model(spark, "district_suitability", models, scaler, ENGINEERED, 1.0,
-                                 oof.select("district", "score"))
+        model = _MODELS[("district_fit", spark.sparkContext.applicationId, root, id(None))]
+        path = save_tree_model(spark, "district_suitability", model, ENGINEERED, 1.0, oof.select("district", "score"))
         _MODELS[key] = path
-    return load_bagged_model(spark, _MODELS[key])
+    return load_tree_model(spark, _MODELS[key])
 
 
 _MODELS: dict = {}
@@ -373,7 +368,7 @@ def synthetic_scores(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_sites"), *[F.avg(F.col(c).cast("double")).alias(c) for c in ENGINEERED])
     scorable = agg.where(F.col("n_sites") >= CAMPUS_MIN_SITES)
     model = district_model(spark, root)
-    sc = score_with_model(model, scorable, ["landmark_id"]).select("landmark_id", F.col("score_raw").alias("score"))
+    sc = score_with_tree_model(model, scorable, ["landmark_id"]).select("landmark_id", F.col("score_raw").alias("score"))
     ref = district_score_table(spark, root).select("score")
     placed = place_among(sc, ref, "landmark_id")
     out = marks.join(agg.select("landmark_id", "n_sites"), "landmark_id", "left").join(placed, "landmark_id", "left")
