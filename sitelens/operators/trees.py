@@ -167,7 +167,7 @@ def fit_forest(rows: DataFrame, model_cols: list[str], features: list[str], *, t
 
 def fit_boosting(rows: DataFrame, model_cols: list[str], features: list[str], *, rounds: int = 150, depth: int = 3,
                  step: float = 0.1, lam: float = 1e-6, min_leaf: int = 1, max_bins: int = 32, seed: int = 42,
-                 label: str = "y", weight: str | None = "w", checkpoint_every: int = 5,
+                 label: str = "y", weight: str | None = "w",
                  edges: dict[str, list[float]] | None = None) -> dict:
     """Gradient-boosted trees with log loss for every model key at once (Newton leaves, shrinkage ``step``)."""
     spark = rows.sparkSession
@@ -185,8 +185,11 @@ def fit_boosting(rows: DataFrame, model_cols: list[str], features: list[str], *,
     all_splits, all_leaves = [], []
     for r in range(rounds):
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_F")))
-        state = cur.select(*model_cols, "_rid", "_bins", (F.col("_w") * (F.col("_y") - p)).alias("_g"),
+        # label, weight and margin ride along with the gradients, so the next round's
+        # table is derived from this round's rows alone and the plan never nests
+        state = cur.select(*model_cols, "_rid", "_bins", "_y", "_w", "_F", (F.col("_w") * (F.col("_y") - p)).alias("_g"),
                            (F.col("_w") * p * (F.lit(1.0) - p)).alias("_h"), F.col("_w").alias("_c")).withColumn("tree", F.lit(r))
+        state = state.persist(StorageLevel.MEMORY_AND_DISK)
         group = [*model_cols, "tree"]
         splits, at_leaves = grow_level_wise(state, group, d, depth, min_leaf=min_leaf, lam=lam, subset=None, seed=seed,
                                             collect=True)
@@ -195,11 +198,10 @@ def fit_boosting(rows: DataFrame, model_cols: list[str], features: list[str], *,
         leaves = spark.createDataFrame(leaves.collect(), leaves.schema)
         all_splits.append(splits)
         all_leaves.append(leaves)
-        upd = at_leaves.select(*model_cols, "_rid", "node").join(F.broadcast(leaves.drop("tree")), [*model_cols, "node"], "inner")
-        cur = cur.join(upd.select(*model_cols, "_rid", F.col("value").alias("_dv")), [*model_cols, "_rid"], "left").withColumn(
-            "_F", F.col("_F") + F.coalesce(F.col("_dv"), F.lit(0.0))).drop("_dv")
-        if (r + 1) % checkpoint_every == 0 or r == rounds - 1:
-            cur = cur.checkpoint(eager=True)
+        nxt = at_leaves.join(F.broadcast(leaves.drop("tree").withColumnRenamed("value", "_dv")), [*model_cols, "node"], "left")
+        cur = nxt.select(*model_cols, "_rid", "_bins", "_y", "_w",
+                         (F.col("_F") + F.coalesce(F.col("_dv"), F.lit(0.0))).alias("_F")).checkpoint(eager=True)
+        state.unpersist()
     splits = _union(all_splits).checkpoint(eager=True)
     leaves = _union(all_leaves).checkpoint(eager=True)
     return {"splits": splits, "leaves": leaves, "edges": edges, "features": features, "depth": depth,
