@@ -323,7 +323,7 @@ def cv_bagged_mllib(frame: DataFrame, features: list[str], make_estimator, bags:
 
 
 def cv_bagged_trees(frame: DataFrame, features: list[str], kind: str, bags: int, seed: int = SEED, folds: int = FOLDS,
-                    refit: bool = False, **params) -> tuple[DataFrame, dict | None]:
+                    refit: bool = False, trainable: str | None = None, **params) -> tuple[DataFrame, dict | None]:
     """Held-out PU bagging with grouped tree models (``kind`` 'forest' or 'boosting').
 
     Every (fold, bag) model, and with ``refit`` also ``bags`` models on all
@@ -335,6 +335,8 @@ def cv_bagged_trees(frame: DataFrame, features: list[str], kind: str, bags: int,
 
     train_scaled, test_scaled = scaled_per_training_fold(frame, features, folds)
     sets = cv_sets(frame, folds)
+    if trainable:
+        sets = sets.withColumn("tsets", F.when(F.col(trainable), F.col("tsets")).otherwise(F.array().cast("array<int>")))
     if refit:
         sets = sets.withColumn("tsets", F.concat(F.col("tsets"), F.array(F.lit(-1))))
         all_scaler = fold_scalers(frame, features, None)
