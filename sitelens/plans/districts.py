@@ -10,6 +10,8 @@ later district jobs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from sitelens.operators.ordered import row_positions
 from sitelens.operators.spatial import nearest_k, radius_pairs
 from sitelens.plans.features import sites_frame
 from sitelens.plans.profile import BLOCK_DEGREES, ENGINEERED, engineer_columns
-from sitelens.session import staged
+from sitelens.session import ensure_checkpoint_dir, staged
 
 DISTRICT_EPS_KM = 0.25
 MIN_POINTS = 5
@@ -32,21 +34,39 @@ def _name(source, source_id):
 
 def dbscan_frame(sites: DataFrame, eps_km: float = DISTRICT_EPS_KM, min_points: int = MIN_POINTS,
                  earth_radius_km: float = DISTRICT_EARTH_RADIUS_KM) -> DataFrame:
-    """DBSCAN over great-circle distance: (source, source_id, s, core, district)."""
+    """DBSCAN over great-circle distance: (source, source_id, s, core, district).
+
+    Core coordinates are first contracted into grid cells whose diagonal is
+    shorter than ``eps_km`` (every two cores of a cell are neighbours, so a
+    cell is connected on its own); connected components then run on the
+    much smaller graph of cells linked by at least one core pair.
+    """
+    ensure_checkpoint_dir(sites.sparkSession)
     pts = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    side = math.degrees(eps_km / earth_radius_km) / math.sqrt(2.0) * 0.99
+    cell = ((F.floor(F.col("lat") / F.lit(side)) + F.lit(1_000_000)) * F.lit(10_000_000)
+            + (F.floor(F.col("lon") / F.lit(side)) + F.lit(1_000_000))).cast("long")
     coords = pts.groupBy("lat", "lon").agg(
-        F.count(F.lit(1)).alias("w"), F.min(F.struct("source", "source_id")).alias("node"))
-    left = coords.select(F.col("lat").alias("_a_lat"), F.col("lon").alias("_a_lon"), F.col("node").alias("a"), F.col("w").alias("_aw"))
-    right = coords.select(F.col("lat").alias("_b_lat"), F.col("lon").alias("_b_lon"), F.col("node").alias("b"), F.col("w").alias("_bw"))
+        F.count(F.lit(1)).alias("w"), F.min(F.struct("source", "source_id")).alias("node")).withColumn("cell", cell)
+    left = coords.select(F.col("lat").alias("_a_lat"), F.col("lon").alias("_a_lon"), F.col("node").alias("a"),
+                         F.col("cell").alias("a_cell"))
+    right = coords.select(F.col("lat").alias("_b_lat"), F.col("lon").alias("_b_lon"), F.col("node").alias("b"),
+                          F.col("cell").alias("b_cell"), F.col("w").alias("_bw"))
     pairs = radius_pairs(left, right, eps_km, left_lat="_a_lat", left_lon="_a_lon", right_lat="_b_lat", right_lon="_b_lon",
-                         earth_radius_km=earth_radius_km).select("a", "b", "_bw").persist()
+                         earth_radius_km=earth_radius_km).select("a", "a_cell", "b", "b_cell", "_bw").checkpoint(eager=True)
     degree = pairs.groupBy("a").agg(F.sum("_bw").alias("deg"))
-    core = degree.where(F.col("deg") >= min_points).select(F.col("a").alias("id"))
-    core_edges = pairs.join(core.withColumnRenamed("id", "a"), "a", "inner").join(core.withColumnRenamed("id", "b"), "b", "inner").select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
-    labels = connected_components(core, core_edges)
-    # a component is named after its smallest core site: the smallest core site of its smallest coordinate
-    comp = labels.select(F.col("id").alias("node"), _name(F.col("label.source"), F.col("label.source_id")).alias("district"))
+    core = degree.where(F.col("deg") >= min_points).select(F.col("a").alias("node"))
+    core_coords = coords.join(core, "node", "inner").select("node", "cell")
+    core_pairs = pairs.join(core.withColumnRenamed("node", "a"), "a", "inner").join(core.withColumnRenamed("node", "b"), "b", "inner")
+    cell_edges = core_pairs.where(F.col("a_cell") != F.col("b_cell")).select(
+        F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).distinct()
+    cells = core_coords.select(F.col("cell").alias("id")).distinct()
+    labels = connected_components(cells, cell_edges)
+    # a district is named after its smallest core site
+    comp = core_coords.join(labels.withColumnRenamed("id", "cell"), "cell", "inner")
+    names = comp.groupBy("label").agg(F.min("node").alias("_first"))
+    comp = comp.join(names, "label", "inner").select(
+        "node", _name(F.col("_first.source"), F.col("_first.source_id")).alias("district"))
     border = pairs.join(comp.withColumnRenamed("node", "b"), "b", "inner").groupBy("a").agg(F.min("district").alias("_bd"))
     coord_district = coords.join(comp, "node", "left").join(border.withColumnRenamed("a", "node"), "node", "left").select(
         "lat", "lon", (F.col("district").isNotNull()).alias("core"), F.coalesce("district", "_bd").alias("district"))
