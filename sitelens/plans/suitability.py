@@ -282,7 +282,7 @@ def _mode(df: DataFrame, group: str, col: str, out: str) -> DataFrame:
     return c.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(group, F.col(col).alias(out))
 
 
-class ContractViolation(RuntimeError):
+class InvariantViolation(RuntimeError):
     """Raised when an output breaks one of its own invariants."""
 
 
@@ -313,7 +313,7 @@ def district_persona_mix(spark: SparkSession, root: str) -> DataFrame:
     total = sum((F.col(f"share_{p.lower()}") for p in PERSONAS[1:]), F.col("share_c0"))
     bad = out.where((F.abs(total - F.lit(1.0)) > 1e-9) | F.col("score").isNull() | F.col("decile").isNull()).limit(1).collect()
     if bad:
-        raise ContractViolation(f"district {bad[0]['district']} has shares not summing to 1 or a missing score")
+        raise InvariantViolation(f"district {bad[0]['district']} has shares not summing to 1 or a missing score")
     return out
 
 
