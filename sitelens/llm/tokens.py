@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ def cut_long(text: str, limit: int = 1 << 20) -> Iterator[str]:
 class PieceCounter:
     """Counts tokens piece by piece; each distinct piece is encoded once while it stays in the cache."""
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 500_000):
+    def __init__(self, tokenizer_json: str, cache_size: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         from tokenizers import Tokenizer
 
@@ -53,6 +54,12 @@ class PieceCounter:
         return sum(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def worker_counter(tokenizer_json: str) -> PieceCounter:
+    """The counter of this worker process; its cache serves all tasks that the worker runs."""
+    return PieceCounter(tokenizer_json)
+
+
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Number of tokens of each text, without added special tokens, truncation or padding.
 
@@ -65,7 +72,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PieceCounter(tokenizer_json)
+        counter = worker_counter(tokenizer_json)
         for texts in batches:
             yield pa.array([n for part in text_slices(texts) for n in counter.count(part)], pa.int64())
 
