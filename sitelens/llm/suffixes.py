@@ -9,34 +9,37 @@ found among sampled positions alone:
 2. Go on with the suffixes from which such a name can be reached, the sampled ones and those between
    them: sort their first ``LENGTH`` bytes and compare neighbours.
 
-Documents are dealt into blocks by ranges of their ids.  A block sends sorted 64-bit fingerprints of its
-windows to the tasks that merge them and gets two bits back for each: whether another block holds it, and
-whether an earlier one does.  Thus a text is moved once, and equal windows of a block count as one row.
+Documents are dealt into blocks by ranges of their ids.  A block sends sorted fingerprints of its windows
+to the tasks that merge them and gets two bits back for each: whether another block holds it, and whether
+an earlier one does.  Thus a text is moved once, and equal windows of a block count once.  Names only
+narrow the search down and need few bits; the first ``LENGTH`` bytes of suffixes have 64.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import read_table
-from sitelens.session import ensure_checkpoint_dir
 
 LENGTH = 50
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  #: every difference modulo 21 is one between two of these
 SAMPLE = LENGTH - PERIOD + 1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 12 << 20
 _STEP = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 
+#: What a message between blocks and merging tasks holds.
+NAMES, TEXTS, SUFFIXES, PLACES, COPIES = range(5)
+
 
 def window_prints(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit fingerprint of every window of ``length`` bytes, built by doubling."""
@@ -75,150 +78,153 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 class Block:
-    """The texts of a range of ids, joined; documents of one id follow each other and share a number."""
+    """The texts of a range of ids; rows of one id are one document.
+
+    Texts that an earlier row of the block repeats as a whole, and those too short to hold a passage, are
+    left out of ``data``, the joined texts that all steps go through.
+    """
 
     def __init__(self, rows: pd.DataFrame):
         self.rows = rows.sort_values("id", kind="stable", na_position="first").reset_index(drop=True)
-        texts = [(x or "").encode("utf-8", "surrogatepass") for x in self.rows.text]
-        self.texts = texts
+        self.texts = [(x or "").encode("utf-8", "surrogatepass") for x in self.rows.text]
         ids = self.rows.id
-        new = (ids != ids.shift()) & ~(ids.isna() & ids.shift().isna())
-        self.number = np.cumsum(new.to_numpy())  # rows of one id are one document
-        # A text that an earlier document of the block repeats as a whole is gone through once.
+        self.number = np.cumsum(((ids != ids.shift()) & ~(ids.isna() & ids.shift().isna())).to_numpy())
         first: dict[bytes, int] = {}
-        self.source = np.array([first.setdefault(x, k) for k, x in enumerate(texts)], np.int64)
-        self.own = [k for k in range(len(texts)) if self.source[k] == k and len(texts[k]) >= LENGTH]
+        self.source = [first.setdefault(x, k) for k, x in enumerate(self.texts)]
+        self.own = np.array([k for k, x in enumerate(self.texts) if self.source[k] == k and len(x) >= LENGTH], np.int64)
+        self.data = np.frombuffer(b"".join(self.texts[k] for k in self.own), np.uint8)
+        self.ends = np.cumsum([len(self.texts[k]) for k in self.own], dtype=np.int64)
+        self.starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)[: len(self.ends)]
+
+    def inside(self, length: int) -> np.ndarray:
+        """Mask of the positions whose window of ``length`` bytes stays in its text."""
+        steps = np.zeros(len(self.data) + 1, np.int8)
+        steps[self.starts] = 1
+        steps[self.ends - length + 1] = -1
+        return np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
+
+    def windows(self, length: int, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of a mask and the fingerprints of the windows there."""
+        places, prints = np.flatnonzero(where), [np.zeros(0, np.uint64)]
+        for start in range(0, len(self.data), _STEP):
+            at = np.flatnonzero(where[start : start + _STEP])
+            if len(at):
+                prints.append(window_prints(self.data[start : start + _STEP + length - 1], length)[at])
+        return places, np.concatenate(prints)
+
+    def names(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the difference cover and the names of the windows there, in ``bits`` bits."""
+        cover = np.resize(np.isin(np.arange(PERIOD), COVER), len(self.data))
+        places, prints = self.windows(SAMPLE, cover & self.inside(SAMPLE))
+        return places, prints >> np.uint64(64 - bits)
 
     def whole_prints(self) -> np.ndarray:
-        """A fingerprint of each text as a whole, as if it were one long window."""
-        import xxhash
-
         return np.array([xxhash.xxh64_intdigest(self.texts[k], 1) for k in self.own], np.uint64)
 
-    def windows(self, length: int, where: list[np.ndarray] | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Text, offset, positions and fingerprints of its windows, at the cover's positions or at given ones."""
-        for t, k in enumerate(self.own):
-            data = np.frombuffer(self.texts[k], np.uint8)
-            for start in range(0, len(data) - length + 1, _STEP):
-                part = data[start : start + _STEP + length - 1]
-                if where is None:
-                    at = sampled(start, len(part) - length + 1)
-                else:
-                    at = np.flatnonzero(where[t][start : start + len(part) - length + 1])
-                if len(at):
-                    yield t, start, at, window_prints(part, length)[at]
+    def documents_at(self, places: np.ndarray) -> np.ndarray:
+        return self.number[self.own[np.searchsorted(self.ends, places, "right")]]
+
+
+def compare(prints: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort fingerprints and compare neighbours.
+
+    Returns each one's rank among the distinct ones, and the first and the last document of every rank.
+    """
+    if not len(prints):
+        return (np.zeros(0, np.int64),) * 3
+    order = np.argsort(prints)
+    ordered = prints[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    rank = np.empty(len(prints), np.int64)
+    rank[order] = np.cumsum(new) - 1
+    runs, held = np.flatnonzero(new), documents[order]
+    return rank, np.minimum.reduceat(held, runs), np.maximum.reduceat(held, runs)
+
 
+class Message(NamedTuple):
+    size: int
+    packed: bytes
 
-def sampled(start: int, count: int) -> np.ndarray:
-    """Offsets from ``start``, below ``count``, whose position is in the difference cover."""
-    member = np.isin(np.arange(PERIOD), COVER)
-    return np.flatnonzero(np.resize(np.roll(member, -(start % PERIOD)), count))
 
+_MESSAGE = ["block", "bucket", "kind", "size", "packed"]
 
-def messages(block: int, prints: np.ndarray, buckets: int, level: int) -> pd.DataFrame:
+
+def messages(block: int, prints: np.ndarray, buckets: int, kind: int, bits: int = 64) -> pd.DataFrame:
     """A block's distinct fingerprints, dealt to buckets by ranges of values."""
     prints = np.unique(prints)
-    width = _MASK // buckets + 1
-    cuts = np.searchsorted(prints, np.array([width * b for b in range(1, buckets)], np.uint64))
-    parts = np.split(prints, cuts)
-    return pd.DataFrame([(block, b, level, pack(part)) for b, part in enumerate(parts) if len(part)], columns=["block", "bucket", "level", "packed"])
+    width = (1 << bits) // buckets + 1
+    parts = np.split(prints, np.searchsorted(prints, np.array([width * b for b in range(1, buckets)], np.uint64)))
+    return pd.DataFrame([(block, b, kind, len(part), pack(part)) for b, part in enumerate(parts) if len(part)], columns=_MESSAGE)
 
 
 def merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Merge the blocks' fingerprints of a bucket and tell each block which ones others hold."""
-    rows = rows.sort_values("block")
-    lists = [unpack(x) for x in rows.packed]
-    prints = np.concatenate(lists)
-    order = np.argsort(prints, kind="stable")
-    ordered = prints[order]
-    same = np.concatenate([[False], ordered[1:] == ordered[:-1]])
-    earlier = np.zeros(len(prints), bool)
-    earlier[order] = same
-    shared = np.zeros(len(prints), bool)
-    shared[order] = same | np.append(same[1:], False)
-    cuts = np.cumsum([len(x) for x in lists])[:-1]
-    replies = [np.packbits(np.concatenate(pair)).tobytes() for pair in zip(np.split(shared, cuts), np.split(earlier, cuts))]
-    return pd.DataFrame({"block": rows.block, "bucket": rows.bucket, "level": rows.level, "size": [len(x) for x in lists], "bits": replies})
+    """Merge the blocks' fingerprints of a bucket and tell each block which ones others hold.
 
-
-def answers(replies: pd.DataFrame, level: int) -> tuple[np.ndarray, np.ndarray]:
+    What a block left for itself goes through as it is.
+    """
+    out = [rows[rows.kind >= PLACES]]
+    for kind in (NAMES, TEXTS, SUFFIXES):
+        own = rows[rows.kind == kind].sort_values("block")
+        if len(own):
+            prints = np.concatenate([unpack(x) for x in own.packed])
+            rank, first, last = compare(prints, np.repeat(own.block.to_numpy(), own["size"]))
+            blocks = np.repeat(own.block.to_numpy(), own["size"])
+            shared, earlier = (first < last)[rank], first[rank] < blocks
+            cuts = np.cumsum(own["size"].to_numpy())[:-1]
+            own = own.assign(packed=[np.packbits(np.concatenate(pair)).tobytes() for pair in zip(np.split(shared, cuts), np.split(earlier, cuts))])
+            out.append(own)
+    return pd.concat(out)[_MESSAGE]
+
+
+def answers(replies: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """For a block's sorted distinct fingerprints: held by another block, held by an earlier one."""
     shared, earlier = [np.zeros(0, bool)], [np.zeros(0, bool)]
-    for row in replies[replies.level == level].sort_values("bucket").itertuples():
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), count=2 * row.size).astype(bool)
-        shared.append(bits[: row.size])
-        earlier.append(bits[row.size :])
+    for size, packed in replies[replies.kind == kind].sort_values("bucket")[["size", "packed"]].itertuples(index=False):
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=2 * size).astype(bool)
+        shared.append(bits[:size])
+        earlier.append(bits[size:])
     return np.concatenate(shared), np.concatenate(earlier)
 
 
-class Repeats:
-    """The steps of a block between the exchanges of fingerprints."""
-
-    def __init__(self, rows: pd.DataFrame):
-        self.block = Block(rows)
-
-    def names(self) -> np.ndarray:
-        """Fingerprints of the sampled windows and, for whole copies, of the texts."""
-        return np.concatenate([self.block.whole_prints(), *(p for *_, p in self.block.windows(SAMPLE))])
-
-    def _several(self, found: list[tuple[int, np.ndarray]], distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and last document of the block that hold each distinct fingerprint."""
-        first = np.full(len(distinct), np.iinfo(np.int64).max)
-        last = np.full(len(distinct), -1)
-        for t, index in found:
-            number = self.block.number[self.block.own[t]]
-            first[index] = np.minimum(first[index], number)
-            last[index] = number
-        return first, last
-
-    def candidates(self, replies: pd.DataFrame) -> list[np.ndarray]:
-        """For each text the positions from which a shared name is reached; none in copies of earlier texts."""
-        block = self.block
-        shared, earlier = answers(replies, 0)
-        distinct = np.unique(self.names())
-        self.copies = earlier[np.searchsorted(distinct, block.whole_prints())]
-        found = [(t, start, at, np.searchsorted(distinct, prints)) for t, start, at, prints in block.windows(SAMPLE)]
-        first, last = self._several([(t, index) for t, _, _, index in found], distinct)
-        shared = shared | (first < last)
-        out = [np.zeros(len(block.texts[k]) - LENGTH + 1, np.int32) for k in block.own]
-        for t, start, at, index in found:
-            if not self.copies[t]:
-                hit = at[shared[index]] + start
-                steps = np.zeros(len(out[t]) + 1, np.int32)
-                np.add.at(steps, np.minimum(np.maximum(hit - PERIOD + 1, 0), len(out[t])), 1)
-                np.add.at(steps, np.minimum(hit + 1, len(out[t])), -1)
-                out[t] += np.cumsum(steps[:-1], dtype=np.int32)
-        return [x > 0 for x in out]
-
-    def suffixes(self, where: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint64), *(p for *_, p in self.block.windows(LENGTH, where))])
-
-    def covered(self, where: list[np.ndarray], replies: pd.DataFrame) -> list[np.ndarray]:
-        """For each text of the block a mask of the bytes that smaller documents hold too."""
-        block = self.block
-        _, earlier = answers(replies, 1)
-        distinct = np.unique(self.suffixes(where))
-        found = [(t, start, at, np.searchsorted(distinct, prints)) for t, start, at, prints in block.windows(LENGTH, where)]
-        first, _ = self._several([(t, index) for t, _, _, index in found], distinct)
-        steps = [np.zeros(len(block.texts[k]) + 1, np.int32) for k in block.own]
-        for t, start, at, index in found:
-            repeated = at[earlier[index] | (first[index] < block.number[block.own[t]])] + start
-            np.add.at(steps[t], repeated, 1)
-            np.add.at(steps[t], repeated + LENGTH, -1)
-        own = {k: np.ones(len(block.texts[k]), bool) if copy else np.cumsum(s[:-1]) > 0 for k, s, copy in zip(block.own, steps, self.copies)}
-        masks = []
-        for k, source in enumerate(block.source.tolist()):
-            if len(block.texts[k]) < LENGTH:
-                masks.append(np.zeros(len(block.texts[k]), bool))
-            elif block.number[source] < block.number[k]:
-                masks.append(np.ones(len(block.texts[k]), bool))
-            else:
-                masks.append(own[source])
-        return masks
-
-
-def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, int]:
-    """Deal documents into blocks of about ``block_bytes`` by ranges of their ids."""
+def candidate_places(block: Block, replies: pd.DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions from which a shared name is reached within a period, and which texts repeat earlier ones."""
+    whole = block.whole_prints()
+    copies = answers(replies, TEXTS)[1][compare(whole, whole)[0]] if len(whole) else np.zeros(0, bool)
+    places, prints = block.names(bits)
+    rank, first, last = compare(prints, block.documents_at(places))
+    reached = np.zeros(len(block.data) + PERIOD + 1, np.int32)
+    reached[places[((first < last) | answers(replies, NAMES)[0])[rank]] + 1] = 1
+    reached = np.cumsum(reached, dtype=np.int32)
+    where = (reached[PERIOD:-1] > reached[: -PERIOD - 1]) & block.inside(LENGTH)
+    for k in np.flatnonzero(copies):
+        where[block.starts[k] : block.ends[k]] = False
+    return where, copies
+
+
+def removed_bytes(block: Block, where: np.ndarray, copies: np.ndarray, replies: pd.DataFrame) -> list[np.ndarray]:
+    """For each text of the block a mask of the bytes that documents of smaller ids hold too."""
+    places, prints = block.windows(LENGTH, where)
+    documents = block.documents_at(places)
+    rank, first, _ = compare(prints, documents)
+    started = np.zeros(len(block.data) + LENGTH, np.int32)
+    started[places[(first[rank] < documents) | answers(replies, SUFFIXES)[1][rank]] + LENGTH] = 1
+    started = np.cumsum(started, dtype=np.int32)
+    gone = started[LENGTH:] > started[:-LENGTH]
+    for k in np.flatnonzero(copies):
+        gone[block.starts[k] : block.ends[k]] = True
+    own = {k: gone[a:b] for k, a, b in zip(block.own.tolist(), block.starts, block.ends)}
+    masks = []
+    for k, source in enumerate(block.source):
+        size = len(block.texts[k])
+        if size < LENGTH or block.number[source] < block.number[k]:
+            masks.append(np.full(size, size >= LENGTH))
+        else:
+            masks.append(own[source])
+    return masks
+
+
+def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, int, int]:
+    """Documents dealt into blocks of about ``block_bytes`` by ranges of their ids, the number of blocks, all bytes."""
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // block_bytes))
@@ -226,7 +232,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tu
     cuts = sorted(set(slim.approxQuantile("id", points, 0.2 / count))) if points else []
     bounds = F.array(*map(F.lit, cuts)) if cuts else F.array().cast("array<double>")
     place = F.size(F.filter(bounds, lambda x: x < F.col("id"))) if cuts else F.lit(0)
-    return slim.withColumn("block", F.coalesce(place, F.lit(0)).cast("int")), len(cuts) + 1
+    return slim.withColumn("block", F.coalesce(place, F.lit(0)).cast("int")), len(cuts) + 1, size
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -236,36 +242,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     judged on the input and never cross documents.  Rows of one id are one document and keep what only they
     share; a null id precedes all others.  Null and empty texts stay empty.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    blocks, count = _blocks(docs, id_col, text_col, block_bytes)
-    buckets = max(1, min(count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    sent, told = "block int, bucket int, level int, packed binary", "block int, bucket int, level int, size int, bits binary"
+    blocks, count, size = _blocks(docs, id_col, text_col, block_bytes)
+    bits = min(64, size.bit_length() + 8)  # one name in 256 at most is shared by chance
+    message = "block int, bucket int, kind int, size long, packed binary"
 
-    def first(rows: pd.DataFrame) -> pd.DataFrame:
-        return messages(int(rows.block.iloc[0]), Repeats(rows).names(), buckets, 0)
+    def name(rows: pd.DataFrame) -> pd.DataFrame:
+        block, number = Block(rows), int(rows.block.iloc[0])
+        return pd.concat([messages(number, block.names(bits)[1], count, NAMES, bits), messages(number, block.whole_prints(), count, TEXTS)])
 
-    def second(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+    def sort_suffixes(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
-            return pd.DataFrame(columns=["block", "bucket", "level", "packed"])
-        repeats = Repeats(rows)
-        return messages(int(rows.block.iloc[0]), repeats.suffixes(repeats.candidates(replies)), buckets, 1)
+            return pd.DataFrame(columns=_MESSAGE)
+        block, number = Block(rows), int(rows.block.iloc[0])
+        where, copies = candidate_places(block, replies, bits)
+        kept = [(number, number % count, kind, len(mask), zstandard.compress(np.packbits(mask).tobytes())) for kind, mask in ((PLACES, where), (COPIES, copies))]
+        return pd.concat([messages(number, block.windows(LENGTH, where)[1], count, SUFFIXES), pd.DataFrame(kept, columns=_MESSAGE)])
 
-    def last(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+    def cut(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(rows):
-            repeats = Repeats(rows)
-            masks = repeats.covered(repeats.candidates(replies), replies)
-            for key, text, gone in zip(repeats.block.rows.id, repeats.block.texts, masks):
-                starts = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                out.append((key, len(text), int(gone.sum()), starts, np.frombuffer(text, np.uint8)[~gone].tobytes()))
+            block = Block(rows)
+            where, copies = (np.unpackbits(np.frombuffer(zstandard.decompress(m.packed), np.uint8), count=m.size).astype(bool) for kind in (PLACES, COPIES) for m in [Message(*replies[replies.kind == kind][["size", "packed"]].iloc[0])])
+            for key, text, gone in zip(block.rows.id, block.texts, removed_bytes(block, where, copies, replies)):
+                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+                out.append((key, len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    grouped = lambda frame: frame.groupBy("block")
-    named = grouped(blocks).applyInPandas(first, sent).groupBy("bucket").applyInPandas(merge_bucket, told)
-    sorted_ = grouped(blocks).cogroup(grouped(named)).applyInPandas(second, sent).groupBy("bucket").applyInPandas(merge_bucket, told)
+    together = lambda replies: blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    named = blocks.groupBy("block").applyInPandas(name, message).groupBy("bucket").applyInPandas(merge_bucket, message)
+    compared = together(named).applyInPandas(sort_suffixes, message).groupBy("bucket").applyInPandas(merge_bucket, message)
     kind = blocks.schema["id"].dataType.simpleString()
-    return grouped(blocks).cogroup(grouped(named.unionByName(sorted_))).applyInPandas(last, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return together(compared).applyInPandas(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
