@@ -33,7 +33,7 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  #: every difference modulo 21 is one between two of these
 SAMPLE = LENGTH - PERIOD + 1
 BLOCK_BYTES = 12 << 20
-_STEP = 1 << 18
+_STEP = 1 << 14  #: positions gone through at once; their arrays stay in the processor's cache
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 
@@ -128,17 +128,18 @@ class Block:
 def compare(prints: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort fingerprints and compare neighbours.
 
-    Returns each one's rank among the distinct ones, and the first and the last document of every rank.
+    ``documents`` ascend.  Returns each fingerprint's rank among the distinct ones, and the first and the
+    last document of every rank.
     """
     if not len(prints):
         return (np.zeros(0, np.int64),) * 3
-    order = np.argsort(prints)
+    order = np.argsort(prints, kind="stable")
     ordered = prints[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
     rank = np.empty(len(prints), np.int64)
     rank[order] = np.cumsum(new) - 1
     runs, held = np.flatnonzero(new), documents[order]
-    return rank, np.minimum.reduceat(held, runs), np.maximum.reduceat(held, runs)
+    return rank, held[runs], held[np.append(runs[1:], len(held)) - 1]
 
 
 class Message(NamedTuple):
@@ -151,7 +152,8 @@ _MESSAGE = ["block", "bucket", "kind", "size", "packed"]
 
 def messages(block: int, prints: np.ndarray, buckets: int, kind: int, bits: int = 64) -> pd.DataFrame:
     """A block's distinct fingerprints, dealt to buckets by ranges of values."""
-    prints = np.unique(prints)
+    prints = np.sort(prints)
+    prints = prints[np.append(True, prints[1:] != prints[:-1])] if len(prints) else prints
     width = (1 << bits) // buckets + 1
     parts = np.split(prints, np.searchsorted(prints, np.array([width * b for b in range(1, buckets)], np.uint64)))
     return pd.DataFrame([(block, b, kind, len(part), pack(part)) for b, part in enumerate(parts) if len(part)], columns=_MESSAGE)
@@ -189,7 +191,7 @@ def answers(replies: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
 def candidate_places(block: Block, replies: pd.DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions from which a shared name is reached within a period, and which texts repeat earlier ones."""
     whole = block.whole_prints()
-    copies = answers(replies, TEXTS)[1][compare(whole, whole)[0]] if len(whole) else np.zeros(0, bool)
+    copies = answers(replies, TEXTS)[1][compare(whole, np.arange(len(whole)))[0]] if len(whole) else np.zeros(0, bool)
     places, prints = block.names(bits)
     rank, first, last = compare(prints, block.documents_at(places))
     reached = np.zeros(len(block.data) + PERIOD + 1, np.int32)
