@@ -17,19 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import read_table, text_slices
+from sitelens.session import write_stage
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template svg math iframe object select".split())
 _BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that end where the next of their kind starts.
+_SELF_CLOSING = frozenset("p li td th tr dt dd".split())
 _CONTAINERS = frozenset("article body div main section td".split())
 #: Parts of a page that are never its main text.
 _ASIDE_TAGS = frozenset("aside button footer form head header nav menu dialog".split())
 _ASIDE_ROLES = frozenset("banner navigation complementary contentinfo search dialog alert".split())
 _ASIDE_NAMES = re.compile(
     r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|recommended|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|subscription|toolbar|widgets?)([\s_-]|$)", re.I)
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|([^\s=/>\"']+)")
-_SPACES = re.compile(r"\s+")
 
 
 @dataclass
@@ -68,15 +70,14 @@ def _is_aside(tag: str, attributes: dict[str, str]) -> bool:
 def read_page(html: str) -> Page:
     """Split a page into text blocks and boxes; elements left open end with their parent.
 
-    A header inside an article is part of it: only its own kind of content, not its heading, is dropped
-    elsewhere.
+    A header inside an article holds its heading and counts as part of it.
     """
     page, stack, words, link = Page(), [], [], 0
     page.boxes.append(Box("html", "", False, 0))
     stack.append(0)
 
     def end_block() -> None:
-        text = _SPACES.sub(" ", unescape("".join(words))).strip()
+        text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
             page.blocks.append((stack[-1], text))
@@ -113,12 +114,14 @@ def read_page(html: str) -> Page:
             link += 1
         elif tag in _BLOCKS and tag not in _VOID:
             end_block()
-            if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and page.boxes[stack[-1]].tag == tag:
+            if tag in _SELF_CLOSING and page.boxes[stack[-1]].tag == tag:
                 page.boxes[stack.pop()].close_at = len(page.blocks)
+            if tag in _SELF_CLOSING and tag != "td" and not m[3]:
+                continue  # a plain paragraph or entry needs no box of its own
             attributes, parent = _attributes(m[3]) if m[3] else {}, page.boxes[stack[-1]]
             names = " ".join(sorted(re.sub(r"\d+", "#", x) for x in attributes.get("class", "").lower().split()))
-            inside = any(page.boxes[i].tag in ("article", "main") for i in stack)
-            aside = parent.aside or (_is_aside(tag, attributes) and not (tag == "header" and inside))
+            heads_article = tag == "header" and any(page.boxes[i].tag in ("article", "main") for i in stack)
+            aside = parent.aside or (_is_aside(tag, attributes) and not heads_article)
             page.boxes.append(Box(tag, f"{parent.path}/{tag}{'.' + names if names else ''}", aside, len(page.blocks), parent=stack[-1]))
             stack.append(len(page.boxes) - 1)
         elif tag == "hr":
@@ -180,6 +183,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     slim = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(url_col).alias("host"))
     votes = slim.select("host", vote("html").alias("path")).where(F.col("path").isNotNull()).groupBy("host", "path").count()
     winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+    winners = write_stage(winners, pages.sparkSession, "host_paths")  # a table of known size is sent to the pages while it is small
     return slim.join(winners, "host", "left").select("id", "url", extract("html", "path").alias("text"))
 
 
