@@ -21,9 +21,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import read_table
@@ -225,9 +226,9 @@ def removed_bytes(block: Block, where: np.ndarray, copies: np.ndarray, replies:
     return masks
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, int, int]:
+def deal_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, others: tuple[str, ...] = ()) -> tuple[DataFrame, int, int]:
     """Documents dealt into blocks of about ``block_bytes`` by ranges of their ids, the number of blocks, all bytes."""
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(F.col(c).alias(f"other_{c}") for c in others))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // block_bytes))
     points = [i / count for i in range(1, count)]
@@ -237,14 +238,14 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tu
     return slim.withColumn("block", F.coalesce(place, F.lit(0)).cast("int")), len(cuts) + 1, size
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", others: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut from every text the bytes covered by a 50-byte string that also starts in a document of a smaller id.
 
-    Returns id, n_bytes, n_removed, n_spans and kept (the remaining bytes).  Ids are numbers.  Strings are
+    Returns id, n_bytes, n_removed, n_spans, kept (the remaining bytes) and the columns ``others``.  Ids are numbers.  Strings are
     judged on the input and never cross documents.  Rows of one id are one document and keep what only they
     share; a null id precedes all others.  Null and empty texts stay empty.
     """
-    blocks, count, size = _blocks(docs, id_col, text_col, block_bytes)
+    blocks, count, size = deal_blocks(docs, id_col, text_col, block_bytes, others)
     bits = min(64, size.bit_length() + 8)  # one name in 256 at most is shared by chance
     message = "block int, bucket int, kind int, size long, packed binary"
 
@@ -268,13 +269,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for key, text, gone in zip(block.rows.id, block.texts, removed_bytes(block, where, copies, replies)):
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 out.append((key, len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-        return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        result = pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        return result.assign(**{c: block.rows[f"other_{c}"] if len(rows) else [] for c in others})
 
     together = lambda replies: blocks.groupBy("block").cogroup(replies.groupBy("block"))
     named = blocks.groupBy("block").applyInPandas(name, message).groupBy("bucket").applyInPandas(merge_bucket, message)
     compared = together(named).applyInPandas(sort_suffixes, message).groupBy("bucket").applyInPandas(merge_bucket, message)
     kind = blocks.schema["id"].dataType.simpleString()
-    return together(compared).applyInPandas(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
+    return together(compared).applyInPandas(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary{carried}")
+
+
+def whole_characters(data: Column) -> Column:
+    """UTF-8 bytes as text, without what is left of characters that were cut through."""
+
+    @F.arrow_udf("string")
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in values.to_pylist()], pa.string())
+
+    return decode(data)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
