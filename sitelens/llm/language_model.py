@@ -87,7 +87,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     blocks, count, size = deal_blocks(docs, id_col, text_col, block_bytes)
     bits = min(64, size.bit_length() + 12)
-    words = docs.agg(F.sum(F.size(F.split(F.trim(F.coalesce(text_col, F.lit(""))), r"\s+")).cast("long"))).first()[0] or 1
+    words = docs.agg(F.sum(F.regexp_count(text_col, F.lit(r"\S+")).cast("long"))).first()[0] or 1
     message = "block int, bucket int, kind int, size long, packed binary, counts binary"
     width = (1 << bits) // count + 1
 
