@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import read_table
-from sitelens.llm.suffixes import deal_blocks, pack, unpack
+from sitelens.llm.suffixes import BLOCK_BYTES, deal_blocks, pack, unpack
 
 ORDERS = (1, 2, 3)
 BACKOFF = 0.4  #: what each step to a shorter history costs
@@ -77,7 +77,7 @@ def total_counts(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)[_COLUMNS]
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 12 << 20) -> DataFrame:
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Log score of every document under the corpus' n-grams of up to three words: (id, n_words, log_score).
 
     A word scores the share of its history's occurrences that it follows, or 0.4 times its score under a

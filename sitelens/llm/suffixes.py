@@ -33,7 +33,7 @@ LENGTH = 50
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  #: every difference modulo 21 is one between two of these
 SAMPLE = LENGTH - PERIOD + 1
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 _STEP = 1 << 14  #: positions gone through at once; their arrays stay in the processor's cache
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
