@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 from sitelens.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction is enough).  Returns (id, label).  Raises if it does not
-    converge within ``max_rounds``.
+    direction is enough).  Returns (id, label).  Rounds go on until no label changes.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
         F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = und.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "_nl"), "dst", "inner").groupBy(
             F.col("src").alias("id")).agg(F.min("_nl").alias("_m"))
         prop = labels.join(nb, "id", "left").select("id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"))
@@ -43,4 +42,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -167,16 +167,18 @@ def apply_scaler(frame: DataFrame, scaler: DataFrame, features: list[str], on: s
 
 # ---------------------------------------------------------------- bags
 
-def bag_membership(rows: DataFrame, bags: int = BAGS, seed: int = SEED, sets_col: str = "tsets") -> DataFrame:
+def bag_membership(rows: DataFrame, bags: int = BAGS, seed: int = SEED, sets_col: str = "tsets", replace: bool = True) -> DataFrame:
     """Bags per training set: all its targets plus as many others, drawn by seeded hash.
 
     ``rows`` holds (source, source_id, s, tsets) where ``tsets`` lists the
     training sets a row belongs to.  Others are drawn without replacement,
-    or with replacement when the set has fewer others than targets.  A set
-    without others gets no bags.  Returns (tset, bag, source, source_id, s, w).
+    or with replacement when the set has fewer others than targets; without
+    ``replace`` such a set takes all of its others once.  A set without others gets no bags.  Returns (tset, bag, source, source_id, s, w).
     """
     exploded = rows.select(*SITE_KEY, "s", F.explode(sets_col).alias("tset"))
     need = exploded.groupBy("tset").agg(F.count_if(F.col("s") == 1).alias("n"), F.count_if(F.col("s") == 0).alias("pool_n"))
+    if not replace:
+        need = need.withColumn("n", F.least("n", "pool_n"))
     need_rows = need.collect()  # one row per training set
     spark = rows.sparkSession
     bag_ids = F.explode(F.sequence(F.lit(0), F.lit(bags - 1))).alias("bag")
@@ -226,7 +228,7 @@ def cv_sets(frame: DataFrame, folds: int = FOLDS) -> DataFrame:
 def pu_undersample(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Per training fold: all training targets plus exactly as many training others, without replacement."""
     frame = spatial_fold_table(spark, root)
-    mem = bag_membership(cv_sets(frame), bags=1, seed=seed)
+    mem = bag_membership(cv_sets(frame), bags=1, seed=seed, replace=False)
     return mem.select(F.col("tset").alias("fold"), *SITE_KEY, "s")
 
 

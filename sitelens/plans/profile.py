@@ -229,6 +229,9 @@ def histogram_table(spark: SparkSession, root: str, bins: int = HISTOGRAM_BINS)
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), F.floor((F.col("value") - F.col("_mn")) / F.col("_w")).cast("int") + F.lit(1))
     )
+    # The division may round across an edge: settle by the edges that the table reports.
+    edge = lambda k: F.col("_mn") + k * F.col("_w")
+    b = F.when((F.col("_w") > 0) & (b < bins) & (F.col("value") >= edge(b)), b + 1).when((b > 1) & (F.col("value") < edge(b - 1)), b - 1).otherwise(b)
     cohort = F.when(F.col("s") == 1, F.lit("P")).otherwise(F.lit("U"))
     binned = long.join(F.broadcast(rng), "feature", "inner").select("feature", cohort.alias("cohort"), b.alias("bin"))
     counts = binned.groupBy("feature", "cohort", "bin").agg(F.count(F.lit(1)).alias("_c"))

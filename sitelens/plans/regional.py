@@ -226,14 +226,6 @@ def explain_missing(spark: SparkSession, root: str, quarter: int = STATS_QUARTER
     return missing_reasons(sites, income, riders)
 
 
-FEATURE_COLUMNS = [
-    "dist_nearest_subway", "dist_nearest_target", "num_subway_500m", "num_bus_stops_300m", "num_restaurants_500m",
-    "num_retail_500m", "num_convenience_500m", "independent_cafe_count_500m", "low_price_cafe_count_500m",
-    "other_franchise_cafe_count_500m", "nearest_subway_ridership", "subway_morning_peak_500m", "subway_lunch_peak_500m",
-    "subway_evening_peak_500m", "avg_income", "num_offices", "living_population", "land_price",
-]
-
-
 def feature_table_frame(spark: SparkSession, root: str, quarter: int = STATS_QUARTER) -> DataFrame:
     """Identity columns, eighteen features and the pre-repair missing reason of every site."""
     sites = sites_frame(spark, root)
@@ -257,20 +249,11 @@ def feature_table_frame(spark: SparkSession, root: str, quarter: int = STATS_QUA
     out = out.join(inc, "region_code", "left").join(wrk, "region_code", "left").join(pop, "region_code", "left")
     return out.select(
         *SITE_KEY, "name", "brand", "s", "lat", "lon", "borough", "address", "region_code",
-        F.col("dist_station_km").alias("dist_nearest_subway"), F.col("dist_target_km").alias("dist_nearest_target"),
-        F.col("stations_500m").alias("num_subway_500m"), F.col("bus_300m").alias("num_bus_stops_300m"),
-        F.col("restaurants_500m").alias("num_restaurants_500m"), F.col("retail_500m").alias("num_retail_500m"),
-        F.col("convenience_500m").alias("num_convenience_500m"),
-        F.col("independent_500m").alias("independent_cafe_count_500m"),
-        F.col("low_price_500m").alias("low_price_cafe_count_500m"),
-        F.col("other_franchise_500m").alias("other_franchise_cafe_count_500m"),
-        F.col("daily_riders").cast("double").alias("nearest_subway_ridership"),
-        F.col("morning_500m").cast("double").alias("subway_morning_peak_500m"),
-        F.col("lunch_500m").cast("double").alias("subway_lunch_peak_500m"),
-        F.col("evening_500m").cast("double").alias("subway_evening_peak_500m"),
-        F.col("avg_income").cast("double").alias("avg_income"), F.col("workers").cast("double").alias("num_offices"),
-        F.col("living_population").cast("double").alias("living_population"),
-        F.col("land_price").cast("double").alias("land_price"), "nan_reason",
+        "dist_station_km", "dist_target_km", "stations_500m", "bus_300m", "restaurants_500m", "retail_500m", "convenience_500m",
+        "independent_500m", "low_price_500m", "other_franchise_500m",
+        *(F.col(c).cast("double").alias(c) for c in ("daily_riders", "morning_500m", "lunch_500m", "evening_500m", "avg_income", "workers",
+                                                     "living_population", "land_price")),
+        "nan_reason",
     )
 
 
@@ -286,7 +269,7 @@ def site_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Columns repaired from regional donors, in rule order.
-REGIONAL_COLUMNS = ["avg_income", "num_offices", "living_population", "land_price"]
+REGIONAL_COLUMNS = ["avg_income", "workers", "living_population", "land_price"]
 
 
 def repair_frame(spark: SparkSession, root: str, knn: int = 10, quarter: int = STATS_QUARTER) -> DataFrame:
@@ -303,10 +286,10 @@ def repair_frame(spark: SparkSession, root: str, knn: int = 10, quarter: int = S
     wrk = region_workers_quarter(spark, root, quarter).select(F.col("region_code").alias("new_code"), F.col("workers").cast("double").alias("_cw"))
     t = table.join(F.broadcast(cw), "region_code", "left").join(F.broadcast(inc), "new_code", "left").join(F.broadcast(wrk), "new_code", "left")
     t = t.withColumn("_r_income", F.col("avg_income").isNull() & F.col("_ci").isNotNull()).withColumn(
-        "_r_offices", F.col("num_offices").isNull() & F.col("_cw").isNotNull())
-    t = t.withColumn("avg_income", F.coalesce("avg_income", "_ci")).withColumn("num_offices", F.coalesce("num_offices", "_cw")).drop(
+        "_r_workers", F.col("workers").isNull() & F.col("_cw").isNotNull())
+    t = t.withColumn("avg_income", F.coalesce("avg_income", "_ci")).withColumn("workers", F.coalesce("workers", "_cw")).drop(
         "new_code", "_ci", "_cw")
-    flags = [F.when(F.col("_r_income"), F.lit("avg_income:crosswalk")), F.when(F.col("_r_offices"), F.lit("num_offices:crosswalk"))]
+    flags = [F.when(F.col("_r_income"), F.lit("avg_income:crosswalk")), F.when(F.col("_r_workers"), F.lit("workers:crosswalk"))]
     ensure_checkpoint_dir(spark)
     base = t.checkpoint()
     out = base
@@ -317,7 +300,7 @@ def repair_frame(spark: SparkSession, root: str, knn: int = 10, quarter: int = S
     out = out.withColumn("repaired", F.array_compact(F.array(*flags)))
     for c in REGIONAL_COLUMNS:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_f_{c}")))
-    return out.drop("_r_income", "_r_offices", *[f"_f_{c}" for c in REGIONAL_COLUMNS])
+    return out.drop("_r_income", "_r_workers", *[f"_f_{c}" for c in REGIONAL_COLUMNS])
 
 
 def repair_feature_table(spark: SparkSession, root: str) -> DataFrame:

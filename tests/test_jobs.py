@@ -15,7 +15,8 @@ from sitelens.operators.learners import fit_logistic
 from sitelens.plans import districts, features, learning, profile, ranking, regional, site_master, stations
 from sitelens.plans.districts import dbscan_frame
 from sitelens.plans.stations import ManyToManyJoinError, validated_join
-from sitelens.streaming.population import read_result, run_region_stream
+from sitelens.operators.vectors import vector_knn
+from sitelens.streaming.population import population_region_stream, read_result, run_region_stream
 
 
 def test_brand_rules_and_frequency(spark):
@@ -151,7 +152,8 @@ def test_population_stream_restarts_without_double_counting(spark, sf0001):
     src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
     rows = pop.orderBy("published_at").collect()
     half = len(rows) // 2
-    # first delivery: half of the readings; second: the rest plus a repeated copy of one reading
+    rows.reverse()
+    # first delivery: the newest half of the readings; second: the older ones, all late, plus a repeated copy
     spark.createDataFrame(rows[:half], pop.schema).coalesce(1).write.parquet(src)
     run_region_stream(spark, src, out, ck)
     spark.createDataFrame(rows[half:] + rows[half - 1:half], pop.schema).coalesce(1).write.mode("append").parquet(src)
@@ -161,3 +163,19 @@ def test_population_stream_restarts_without_double_counting(spark, sf0001):
     want = {r["region_code"]: (r["n"], r["v"]) for r in distinct.groupBy("region_code").agg(
         F.count(F.lit(1)).alias("n"), F.count("population").alias("v")).collect()}
     assert got == want
+
+
+def test_population_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    pop = spark.read.parquet(f"{sf0001}/living_population.parquet")
+    pop.repartition(3).write.parquet(f"{tmp_path}/living_population.parquet")
+    expected = pop.select("reading_date", "hour", "cell_id").distinct().count()
+    for root in (str(tmp_path), sf0001, sf0001):  # a second run over the same table counts nothing twice
+        assert population_region_stream(spark, root).agg(F.sum("readings")).first()[0] == expected
+
+
+def test_far_point_still_has_its_nearest_vectors(spark):
+    schema = "source string, source_id long, x double, y double"
+    near = spark.createDataFrame([("t", i, float(i), 0.0) for i in range(8)], schema)
+    far = spark.createDataFrame([("u", 1, 5000.0, 5000.0)], schema)
+    found = vector_knn(far, near, 5, ["x", "y"]).orderBy("rank").collect()
+    assert [r.nb_source_id for r in found] == [7, 6, 5, 4, 3]
