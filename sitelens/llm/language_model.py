@@ -52,6 +52,14 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs], np.diff(np.append(runs, len(ordered)))
 
 
+def ranks(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place among the sorted distinct ones."""
+    order = np.argsort(hashes)
+    ordered, rank = hashes[order], np.empty(len(hashes), np.int64)
+    rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[: len(ordered)])
+    return rank
+
+
 def _squeeze(counts: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
@@ -107,10 +115,9 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         grams, others = Grams(rows.text.tolist(), bits), {}
         for order in ORDERS:
             ends, hashes = grams.of(order)
-            known, _ = distinct(hashes)
             counted = np.concatenate([np.zeros(0, np.int64), *map(_expand, totals[totals.kind == order].sort_values("bucket").counts)])
             others[order] = np.zeros(len(grams.words), np.int64)
-            others[order][ends] = counted[np.searchsorted(known, hashes)] - 1
+            others[order][ends] = counted[ranks(hashes)] - 1
         result = np.log(np.maximum(others[1], 1) / max(words, 1)) + (len(ORDERS) - 1) * np.log(BACKOFF)
         for order in ORDERS[1:]:
             history = np.append(0, others[order - 1][:-1])
