@@ -35,32 +35,24 @@ COVER = (0, 1, 4, 14, 16)  #: every difference modulo 21 is one between two of t
 SAMPLE = LENGTH - PERIOD + 1
 BLOCK_BYTES = 6 << 20
 _STEP = 1 << 14  #: positions gone through at once; their arrays stay in the processor's cache
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_MASK = (1 << 64) - 1
 
 #: What a message between blocks and merging tasks holds.
 NAMES, TEXTS, SUFFIXES, PLACES, COPIES = range(5)
 
 
-def window_prints(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit fingerprint of every window of ``length`` bytes, built by doubling."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
-    power, size, square = data.astype(np.uint64) + np.uint64(1), 1, int(_BASE)
-    total, covered = None, 0
-    while True:
-        if length & size:
-            if total is None:
-                total = power
-            else:  # the windows so far, followed by the next ``size`` bytes
-                n = len(power) - covered
-                total = total[:n] * np.uint64(square) + power[covered : covered + n]
-            covered += size
-        if covered == length:
-            break
-        power = power[:-size] * np.uint64(square) + power[size:]
-        size, square = 2 * size, square * square & _MASK
-    total = total[: len(data) - length + 1].copy()
+def _powers(base: int) -> np.ndarray:
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(_STEP + LENGTH, base, np.uint64)])
+
+
+_BASE = 0x9E3779B97F4A7C15
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
+def window_prints(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of the window of ``length`` bytes at each place ``at`` of a step: a difference of two running sums."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * _DOWN[: len(data)], out=sums[1:])
+    total = (sums[at + length] - sums[at]) * _UP[at]
     for shift, factor in ((31, 0x7FB5D329728EA185), (27, 0x81DADEF4BC2DD44D)):
         total ^= total >> np.uint64(shift)
         total *= np.uint64(factor)
@@ -89,7 +81,7 @@ class Block:
         self.rows = rows.sort_values("id", kind="stable", na_position="first").reset_index(drop=True)
         self.texts = [(x or "").encode("utf-8", "surrogatepass") for x in self.rows.text]
         ids = self.rows.id
-        self.number = np.cumsum(((ids != ids.shift()) & ~(ids.isna() & ids.shift().isna())).to_numpy())
+        self.number = np.cumsum(((ids != ids.shift()) & ~(ids.isna() & ids.shift().isna())).to_numpy(), dtype=np.int32)
         first: dict[bytes, int] = {}
         self.source = [first.setdefault(x, k) for k, x in enumerate(self.texts)]
         self.own = np.array([k for k, x in enumerate(self.texts) if self.source[k] == k and len(x) >= LENGTH], np.int64)
@@ -110,14 +102,14 @@ class Block:
         for start in range(0, len(self.data), _STEP):
             at = np.flatnonzero(where[start : start + _STEP])
             if len(at):
-                prints.append(window_prints(self.data[start : start + _STEP + length - 1], length)[at])
+                prints.append(window_prints(self.data[start : start + _STEP + length - 1], length, at))
         return places, np.concatenate(prints)
 
     def names(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the difference cover and the names of the windows there, in ``bits`` bits."""
+        """Positions of the difference cover and the names of the windows there: the first ``bits`` bits of fingerprints."""
         cover = np.resize(np.isin(np.arange(PERIOD), COVER), len(self.data))
         places, prints = self.windows(SAMPLE, cover & self.inside(SAMPLE))
-        return places, prints >> np.uint64(64 - bits)
+        return places, prints & ~np.uint64((1 << 64 - bits) - 1)
 
     def whole_prints(self) -> np.ndarray:
         return np.array([xxhash.xxh64_intdigest(self.texts[k], 1) for k in self.own], np.uint64)
@@ -126,21 +118,39 @@ class Block:
         return self.number[self.own[np.searchsorted(self.ends, places, "right")]]
 
 
-def compare(prints: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort fingerprints and compare neighbours.
+def sorted_order(prints: np.ndarray) -> np.ndarray:
+    """The stable order of fingerprints.
 
-    ``documents`` ascend.  Returns each fingerprint's rank among the distinct ones, and the first and the
-    last document of every rank.
+    Their leading bits are sorted with the places below them, as whole numbers sort much faster than places
+    do; where different fingerprints agree in the leading bits, those few are sorted again.
     """
-    if not len(prints):
-        return (np.zeros(0, np.int64),) * 3
-    order = np.argsort(prints, kind="stable")
+    low = np.uint64(len(prints).bit_length())
+    places = (np.uint64(1) << low) - np.uint64(1)
+    order = (np.sort(prints & ~places | np.arange(len(prints), dtype=np.uint64)) & places).astype(np.int64)
     ordered = prints[order]
+    back = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(back):
+        again = np.flatnonzero(np.isin(ordered >> low, ordered[back] >> low))
+        order[again] = order[again][np.argsort(ordered[again], kind="stable")]
+    return order
+
+
+def compare(prints: np.ndarray, owners: np.ndarray, shared: np.ndarray | bool = False, earlier: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Sort fingerprints, compare neighbours and tell for each whether several owners hold it and whether an earlier one does.
+
+    ``owners`` ascend.  ``shared`` and ``earlier`` say the same of owners elsewhere, for each distinct fingerprint in order.
+    """
+    if not len(prints):
+        return np.zeros(0, bool), np.zeros(0, bool)
+    order = sorted_order(prints)
+    ordered, held = prints[order], owners[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
-    rank = np.empty(len(prints), np.int64)
-    rank[order] = np.cumsum(new) - 1
-    runs, held = np.flatnonzero(new), documents[order]
-    return rank, held[runs], held[np.append(runs[1:], len(held)) - 1]
+    runs, rank = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
+    first, last = held[runs], held[np.append(runs[1:], len(held)) - 1]
+    out = np.empty((2, len(prints)), bool)
+    out[0, order] = ((first < last) | shared)[rank]
+    out[1, order] = (first[rank] < held) | np.broadcast_to(earlier, len(runs))[rank]
+    return out[0], out[1]
 
 
 class Message(NamedTuple):
@@ -151,11 +161,11 @@ class Message(NamedTuple):
 _MESSAGE = ["block", "bucket", "kind", "size", "packed"]
 
 
-def messages(block: int, prints: np.ndarray, buckets: int, kind: int, bits: int = 64) -> pd.DataFrame:
+def messages(block: int, prints: np.ndarray, buckets: int, kind: int) -> pd.DataFrame:
     """A block's distinct fingerprints, dealt to buckets by ranges of values."""
     prints = np.sort(prints)
     prints = prints[np.append(True, prints[1:] != prints[:-1])] if len(prints) else prints
-    width = (1 << bits) // buckets + 1
+    width = (1 << 64) // buckets + 1
     parts = np.split(prints, np.searchsorted(prints, np.array([width * b for b in range(1, buckets)], np.uint64)))
     return pd.DataFrame([(block, b, kind, len(part), pack(part)) for b, part in enumerate(parts) if len(part)], columns=_MESSAGE)
 
@@ -170,9 +180,7 @@ def merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows[rows.kind == kind].sort_values("block")
         if len(own):
             prints = np.concatenate([unpack(x) for x in own.packed])
-            rank, first, last = compare(prints, np.repeat(own.block.to_numpy(), own["size"]))
-            blocks = np.repeat(own.block.to_numpy(), own["size"])
-            shared, earlier = (first < last)[rank], first[rank] < blocks
+            shared, earlier = compare(prints, np.repeat(own.block.to_numpy(), own["size"]))
             cuts = np.cumsum(own["size"].to_numpy())[:-1]
             own = own.assign(packed=[np.packbits(np.concatenate(pair)).tobytes() for pair in zip(np.split(shared, cuts), np.split(earlier, cuts))])
             out.append(own)
@@ -192,11 +200,11 @@ def answers(replies: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
 def candidate_places(block: Block, replies: pd.DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions from which a shared name is reached within a period, and which texts repeat earlier ones."""
     whole = block.whole_prints()
-    copies = answers(replies, TEXTS)[1][compare(whole, np.arange(len(whole)))[0]] if len(whole) else np.zeros(0, bool)
+    copies = compare(whole, np.zeros(len(whole), np.int32), *answers(replies, TEXTS))[1]
     places, prints = block.names(bits)
-    rank, first, last = compare(prints, block.documents_at(places))
+    shared = compare(prints, block.documents_at(places), *answers(replies, NAMES))[0]
     reached = np.zeros(len(block.data) + PERIOD + 1, np.int32)
-    reached[places[((first < last) | answers(replies, NAMES)[0])[rank]] + 1] = 1
+    reached[places[shared] + 1] = 1
     reached = np.cumsum(reached, dtype=np.int32)
     where = (reached[PERIOD:-1] > reached[: -PERIOD - 1]) & block.inside(LENGTH)
     for k in np.flatnonzero(copies):
@@ -207,10 +215,9 @@ def candidate_places(block: Block, replies: pd.DataFrame, bits: int) -> tuple[np
 def removed_bytes(block: Block, where: np.ndarray, copies: np.ndarray, replies: pd.DataFrame) -> list[np.ndarray]:
     """For each text of the block a mask of the bytes that documents of smaller ids hold too."""
     places, prints = block.windows(LENGTH, where)
-    documents = block.documents_at(places)
-    rank, first, _ = compare(prints, documents)
+    earlier = compare(prints, block.documents_at(places), *answers(replies, SUFFIXES))[1]
     started = np.zeros(len(block.data) + LENGTH, np.int32)
-    started[places[(first[rank] < documents) | answers(replies, SUFFIXES)[1][rank]] + LENGTH] = 1
+    started[places[earlier] + LENGTH] = 1
     started = np.cumsum(started, dtype=np.int32)
     gone = started[LENGTH:] > started[:-LENGTH]
     for k in np.flatnonzero(copies):
@@ -251,7 +258,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def name(rows: pd.DataFrame) -> pd.DataFrame:
         block, number = Block(rows), int(rows.block.iloc[0])
-        return pd.concat([messages(number, block.names(bits)[1], count, NAMES, bits), messages(number, block.whole_prints(), count, TEXTS)])
+        return pd.concat([messages(number, block.names(bits)[1], count, NAMES), messages(number, block.whole_prints(), count, TEXTS)])
 
     def sort_suffixes(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
