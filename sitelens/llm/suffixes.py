@@ -26,6 +26,7 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sitelens.llm.batches import read_table
 
@@ -79,7 +80,7 @@ class Block:
 
     def __init__(self, rows: pd.DataFrame):
         self.rows = rows.sort_values("id", kind="stable", na_position="first").reset_index(drop=True)
-        self.texts = [(x or "").encode("utf-8", "surrogatepass") for x in self.rows.text]
+        self.texts = [b"" if x is None else zstandard.decompress(x) for x in self.rows.text]
         ids = self.rows.id
         self.number = np.cumsum(((ids != ids.shift()) & ~(ids.isna() & ids.shift().isna())).to_numpy(), dtype=np.int32)
         first: dict[bytes, int] = {}
@@ -233,10 +234,16 @@ def removed_bytes(block: Block, where: np.ndarray, copies: np.ndarray, replies:
     return masks
 
 
+@F.arrow_udf(BinaryType())
+def compressed(texts: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of texts, compressed so that less is moved; a null is kept."""
+    return pa.array([None if x is None else zstandard.compress(x) for x in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
 def deal_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, others: tuple[str, ...] = ()) -> tuple[DataFrame, int, int]:
     """Documents dealt into blocks of about ``block_bytes`` by ranges of their ids, the number of blocks, all bytes."""
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(F.col(c).alias(f"other_{c}") for c in others))
-    size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slim = docs.select(F.col(id_col).alias("id"), compressed(F.col(text_col)).alias("text"), *(F.col(c).alias(f"other_{c}") for c in others))
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     count = max(1, -(-size // block_bytes))
     points = [i / count for i in range(1, count)]
     cuts = sorted(set(slim.approxQuantile("id", points, 0.2 / count))) if points else []
