@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.geo import block_col, block_id, block_row
-from sitelens.operators.common import SITE_KEY, attach_scalars, cohort_rows, melt
+from sitelens.operators.common import COHORTS, SITE_KEY, attach_scalars, cohort_rows, melt
 from sitelens.operators.ordered import average_ranks, running_sums, value_counts
 from sitelens.operators.stats import PROFILE_PERCENTILES, adjusted_skew, feature_pairs, pair_rows, pearson
 from sitelens.plans.features import CORE_FEATURES, core_table, nearest_other_target, nearest_station
@@ -39,13 +39,19 @@ def _long_core(spark: SparkSession, root: str, features: list[str] = CORE_FEATUR
 
 def missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Null count and rate of every site-master column, for all, target and other sites."""
-    master = site_master_table(spark, root)
+    return missing_frame(site_master_table(spark, root))
+
+
+def missing_frame(master: DataFrame) -> DataFrame:
+    """Null count and rate of every column per cohort; an empty cohort has no nulls and no rate."""
     cols = master.columns
     types = {f.name: f.dataType.simpleString() for f in master.schema.fields}
     tagged = cohort_rows(master)
     agg = tagged.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
     )
+    cohorts = master.sparkSession.range(1).select(F.explode(F.array(*[F.lit(name) for name, _ in COHORTS])).alias("cohort"))
+    agg = cohorts.join(agg, "cohort", "left").fillna(0)
     long = agg.unpivot(["cohort", "_rows"], cols, "column_name", "nulls")
     tmap = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
     return long.select(

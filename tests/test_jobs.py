@@ -179,3 +179,10 @@ def test_far_point_still_has_its_nearest_vectors(spark):
     far = spark.createDataFrame([("u", 1, 5000.0, 5000.0)], schema)
     found = vector_knn(far, near, 5, ["x", "y"]).orderBy("rank").collect()
     assert [r.nb_source_id for r in found] == [7, 6, 5, 4, 3]
+
+
+def test_missing_profile_lists_an_empty_cohort(spark):
+    sites = spark.createDataFrame([(0, "a"), (0, None)], "s int, name string")
+    got = {(r["cohort"], r["column_name"]): (r["nulls"], r["rate"]) for r in profile.missing_frame(sites).collect()}
+    assert got == {("all", "s"): (0, 0.0), ("all", "name"): (1, 0.5), ("U", "s"): (0, 0.0), ("U", "name"): (1, 0.5),
+                   ("P", "s"): (0, None), ("P", "name"): (0, None)}
