@@ -1,15 +1,16 @@
 """Near-duplicate embeddings by NN-descent: a neighbour graph refined through neighbours of neighbours.
 
 The graph starts from vectors that fall into the same cell along random directions.  In each round the
-neighbours of every vector meet and the closest ones found are kept.  Rounds go on until one finds little
-and a brute-force audit of sampled vectors is met.  A vector whose whole list lies above the threshold may
+neighbours of every vector meet and the closest ones found are kept.  Rounds go on until one ties hardly any
+more vectors together and a brute-force audit of sampled vectors is met; where it is not, the links it found
+are added and vectors meet in new cells.  A vector whose whole list lies above the threshold may
 have more links than its list holds; its list is then enlarged to all vectors that links lead to, which are
 compared block by block in double precision.
 """
 
 from __future__ import annotations
 
-import warnings
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ from sitelens.session import ensure_checkpoint_dir
 TILE = 1024
 #: The search runs in single precision and keeps what lies this little below the threshold.
 SLACK = 1e-4
+#: Vectors that the audit draws at once, and how many of those drawn must have links before it tells anything.
+AUDITED, LINKED = 4096, 300
+#: Random directions along which vectors are dealt into cells at once.
+DIRECTIONS = 8
 _EDGES = "src long, dst long, cos float"
 
 
@@ -112,21 +117,57 @@ def _meet(graph: DataFrame, units: DataFrame, keep: int, threshold: float, tasks
     return met.join(units, "id").withColumn("task", F.pmod(F.xxhash64("host"), F.lit(tasks))).groupBy("task").applyInArrow(compare, _EDGES)
 
 
-def _missed(groups: DataFrame, units: DataFrame, audited: int, threshold: float) -> float:
-    """Share of a sample's links, found by brute force over all vectors, that the groups do not hold together."""
-    sample = units.join(groups, "id", "left").orderBy(F.xxhash64("id")).limit(audited).select("id", "unit", F.coalesce("label", "id").alias("label")).toPandas()
-    if not len(sample):
-        return 0.0
-    ids, labels, matrix = sample.id.to_numpy(), sample.label.to_numpy(), np.array(sample.unit.tolist(), np.float32)
+def _directions_needed(rows: int, size: int, threshold: float, recall: float) -> int:
+    """Directions after which two vectors at the threshold have shared a cell with probability ``recall``."""
+    bits = max(0, int(np.ceil(np.log2(max(1, rows / size)))))
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    return 1 if together >= recall else int(np.ceil(np.log(1 - recall) / np.log(1 - max(together, 1e-3))))
 
-    @F.arrow_udf("array<long>")
-    def count(some: pa.Array, unit: pa.Array, label: pa.Array) -> pa.Array:
-        near = (_matrix(pa.chunked_array([unit])) @ matrix.T >= threshold + SLACK) & (some.to_numpy()[:, None] != ids)
-        apart = near & (label.to_numpy()[:, None] != labels)
-        return pa.array(np.array([near.sum(1), apart.sum(1)]).T.tolist(), pa.list_(pa.int64()))
 
-    found = units.join(groups, "id", "left").select(count("id", "unit", F.coalesce("label", "id")).alias("n")).agg(F.sum(F.col("n")[0]), F.sum(F.col("n")[1])).first()
-    return (found[1] or 0) / max(1, found[0] or 0)
+def _audit(ties: DataFrame, units: DataFrame, rows: int, start: float, threshold: float) -> tuple[DataFrame | None, float, float]:
+    """Compare sampled vectors with all others: links that the ties lack, their share, and where sampling ended.
+
+    Vectors are drawn in the order of a hash, from ``start`` (0 to 1) on, until enough of them have links or
+    none are left.  The share is that of links or that of linked vectors, whichever is larger.
+    """
+    placed = units.join(ties.select(F.col("src").alias("id"), F.col("dst").alias("label")), "id", "left").select(
+        "id", "unit", F.coalesce("label", "id").alias("label"), (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)).alias("draw"))
+    lacking, linked, cut, links, apart = None, 0, 0, 0, 0
+    while start < 1 and linked < LINKED:
+        end = start + AUDITED / max(1, rows)
+        sample = placed.where((F.col("draw") >= start) & (F.col("draw") < end)).select("id", "unit", "label").toArrow()
+        start = end
+        if not len(sample):
+            continue
+        ids, labels, matrix = sample.column("id").to_numpy(), sample.column("label").to_numpy(), _matrix(sample.column("unit"))
+
+        def compare(batches: Iterator[pa.RecordBatch], ids: np.ndarray = ids, labels: np.ndarray = labels, matrix: np.ndarray = matrix) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for a in range(0, len(batch), TILE):
+                    some, unit, label = (batch.slice(a, TILE).column(k) for k in range(3))
+                    some, label = some.to_numpy(), label.to_numpy()
+                    near = (_matrix(pa.chunked_array([unit])) @ matrix.T >= threshold + SLACK) & (some[:, None] != ids)
+                    same = label[:, None] == labels
+                    inside = (near & same).sum(0)
+                    row, column = np.nonzero(near & ~same)
+                    held = np.flatnonzero(inside)
+                    yield pa.record_batch({"src": np.append(ids[held], ids[column]), "dst": np.append(labels[held], label[row]),
+                                           "n": np.append(inside[held], np.ones(len(row), np.int64)), "apart": np.arange(len(held) + len(row)) >= len(held)})
+
+        seen = placed.select("id", "unit", "label").mapInArrow(compare, "src long, dst long, n long, apart boolean").groupBy("src", "dst", "apart").agg(F.sum("n").alias("n")).checkpoint()
+        of_vector = seen.groupBy("src").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("apart"), F.col("n")).otherwise(0)).alias("apart"))
+        found = of_vector.agg(F.count(F.lit(1)), F.count_if(F.col("apart") > 0), F.sum("n"), F.sum("apart")).first()
+        linked, cut, links, apart = (x + (y or 0) for x, y in zip((linked, cut, links, apart), found))
+        if found[1]:
+            more = seen.where("apart").select("src", "dst")
+            lacking = more if lacking is None else lacking.union(more)
+    return lacking, max(cut / max(1, linked), apart / max(1, links)), start
+
+
+def _tie(links: DataFrame) -> DataFrame:
+    """Replace links by one from each vector to the smallest id that they lead to."""
+    groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+    return groups.where(F.col("id") != F.col("label")).select(F.col("id").alias("src"), F.col("label").alias("dst")).checkpoint()
 
 
 def _compare_groups(members: DataFrame, threshold: float, rows_per_chunk: int, tasks: int) -> DataFrame:
@@ -165,12 +206,12 @@ def _compare_groups(members: DataFrame, threshold: float, rows_per_chunk: int, t
     return paired.groupBy("task", "large", "low", "high").applyInArrow(compare, "id long, links long, root long")
 
 
-def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, keep: int = 10, recall: float = 0.99, max_rounds: int = 6, audited: int = 500, rows_per_chunk: int = 8192, seed: int = 11) -> DataFrame:
+def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, keep: int = 10, recall: float = 0.99, rows_per_chunk: int = 8192, seed: int = 11) -> DataFrame:
     """Links of every vector to others of at least ``threshold`` cosine: (id, n_links, component).
 
     ``component`` is the smallest id that links lead to.  Vectors that are null, zero or hold a null or
     non-finite component link with nothing.  Equal vectors are compared once and count as often as they
-    occur.  Warns if the audit still misses links after ``max_rounds``.
+    occur.  The search ends once the audit finds at least ``recall`` of the links, or has compared all vectors.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -179,19 +220,30 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     distinct = every.where(F.col("unit").isNotNull()).groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")).where(F.col("id").isNotNull()).checkpoint()
     units = distinct.select("id", F.col("unit").cast("array<float>").alias("unit"))
     rows, low = distinct.count(), threshold - SLACK
-    found = _first_graph(units, rows, keep, low, 500, 4, seed).groupBy("src", "dst").agg(F.max("cos").alias("cos")).checkpoint()
-    links = found.where(F.col("cos") >= low).select("src", "dst")
-    graph = _shorten(found, keep).checkpoint()
-    for step in range(max_rounds):
-        new = graph.union(_meet(graph, units, keep, low, tasks)).groupBy("src", "dst").agg(F.max("cos").alias("cos")).checkpoint()
-        links = links.union(new.where(F.col("cos") >= low).select("src", "dst")).distinct().checkpoint()
+    directions = _directions_needed(rows, 500, threshold, recall)
+    graph, ties = spark.createDataFrame([], _EDGES), spark.createDataFrame([], "src long, dst long")
+
+    def add(found: DataFrame) -> None:
+        nonlocal graph, ties
+        new = graph.union(found).groupBy("src", "dst").agg(F.max("cos").alias("cos")).checkpoint()
+        ties = ties.union(new.where(F.col("cos") >= low).select("src", "dst")).distinct().checkpoint()
         graph = _shorten(new, keep).checkpoint()
-        groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
-        missed = _missed(groups, units, audited, low)
-        if missed <= 1 - recall:
-            break
-    else:
-        warnings.warn(f"{missed:.1%} of the audited links were not found in {max_rounds} rounds", stacklevel=2)
+
+    dealt, drawn, missed = 0, 0.0, 1.0
+    while missed > 1 - recall and drawn < 1:
+        for _ in range(0, directions, DIRECTIONS):
+            add(_first_graph(units, rows, keep, low, 500, min(DIRECTIONS, directions), seed + dealt))
+            dealt += 1
+        ties, tied, before = _tie(ties), 0, -1
+        while before < 0 or tied - before > (1 - recall) / 10 * tied:
+            before = ties.count()
+            add(_meet(graph, units, keep, low, tasks))
+            ties = _tie(ties)
+            tied = ties.count()
+        lacking, missed, drawn = _audit(ties, units, rows, drawn, low)
+        if lacking is not None:
+            ties = _tie(ties.union(lacking))
+    groups = ties.select(F.col("src").alias("id"), F.col("dst").alias("label")).union(ties.select("dst", "dst").distinct())
     members = distinct.join(groups, "id")
     counted = _compare_groups(members, threshold, rows_per_chunk, tasks).checkpoint()
     chains = counted.where(F.col("id") != F.col("root")).select(F.col("id").alias("src"), F.col("root").alias("dst"))

@@ -32,6 +32,19 @@ def test_embedding_links_match_brute_force(spark):
     assert found.component.tolist() == [*(forest.root(i) for i in range(len(points))), 9000, 9001, 9002, 9003]
 
 
+def test_rare_pairs_of_a_large_table_are_linked(spark):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(16000, 48))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    aside = rng.normal(size=(40, 48))
+    aside -= (aside * points[:40]).sum(1)[:, None] * points[:40]
+    partners = 0.91 * points[:40] + np.sqrt(1 - 0.91**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = [(i, x.tolist()) for i, x in enumerate(np.vstack([points, partners]).astype(np.float32))]
+    found = neighbours.embedding_links(_vectors(spark, rows)).where("n_links > 0").toPandas().sort_values("id")
+    assert found.id.tolist() == [*range(40), *range(16000, 16040)]
+    assert found.component.tolist() == [*range(40)] * 2
+
+
 def test_backoff_scores_follow_the_counts(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, "x"), (4, None), (5, "b c")], "doc_id long, text string")
     rows = {r.id: r for r in language_model.backoff_scores(docs).collect()}
