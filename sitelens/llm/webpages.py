@@ -43,15 +43,14 @@ class Box:
     aside: bool
     open_at: int  #: number of blocks read before it
     close_at: int = -1
-    links: int = 0  #: characters of link text inside
     parent: int = -1
 
 
 @dataclass
 class Page:
-    """Text blocks in page order, each with its box, and all boxes."""
+    """Text blocks in page order, each with its box and its characters of link text, and all boxes."""
 
-    blocks: list[tuple[int, str]] = field(default_factory=list)
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
     boxes: list[Box] = field(default_factory=list)
 
 
@@ -72,21 +71,24 @@ def read_page(html: str) -> Page:
 
     A header inside an article holds its heading and counts as part of it.
     """
-    page, stack, words, link = Page(), [], [], 0
+    page, stack, words, link, linked = Page(), [], [], 0, 0
     page.boxes.append(Box("html", "", False, 0))
     stack.append(0)
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            page.blocks.append((stack[-1], text))
+            page.blocks.append((stack[-1], text, min(linked, len(text))))
+        linked = 0
 
     def add(text: str) -> None:
+        nonlocal linked
         if text:
             words.append(text)
             if link:
-                page.boxes[stack[-1]].links += len(text)
+                linked += len(text)
 
     at = 0
     while m := _TAG.search(html, at):
@@ -136,10 +138,9 @@ def read_page(html: str) -> Page:
 def best_container(page: Page) -> str | None:
     """Path of the container with the most running text for its links, the innermost one where they tie."""
     own = [0.0] * len(page.boxes)
-    for i, text in page.blocks:
-        box = page.boxes[i]
-        if not box.aside:
-            own[i] += len(text) - 2 * min(box.links, len(text))
+    for i, text, linked in page.blocks:
+        if not page.boxes[i].aside:
+            own[i] += len(text) - 2 * linked
     total = own[:]
     for i in range(len(page.boxes) - 1, 0, -1):
         total[page.boxes[i].parent] += total[i]
@@ -154,7 +155,7 @@ def text_at(page: Page, path: str | None) -> str:
         own = best_container(page)
         chosen = [b for b in page.boxes if b.path == own and not b.aside]
     kept = {k for b in chosen for k in range(b.open_at, b.close_at)}
-    return "\n\n".join(text for k, (i, text) in enumerate(page.blocks) if k in kept and not page.boxes[i].aside)
+    return "\n\n".join(text for k, (i, text, _) in enumerate(page.blocks) if k in kept and not page.boxes[i].aside)
 
 
 def host_of(url: str) -> F.Column:

@@ -172,3 +172,10 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert found[2] == "Only words here, and some more of them."
     assert found[3] == found[4] == ""
     assert re.fullmatch("no markup at all|", found[5])
+
+
+def test_inline_links_do_not_outweigh_plain_paragraphs():
+    paragraph = "Plain words of a long article, one after another. " * 6
+    article = "".join(f"<p>{paragraph}<a href='/{i}'>a linked term</a> ends it." for i in range(20))
+    page = webpages.read_page(f"<body><div class='story'>{article}</div><div class='box'>A short text without links.</div></body>")
+    assert webpages.text_at(page, webpages.best_container(page)).count("ends it.") == 20
