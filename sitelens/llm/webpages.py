@@ -29,7 +29,14 @@ _CONTAINERS = frozenset("article body div main section td".split())
 _ASIDE_TAGS = frozenset("aside button footer form head header nav menu dialog".split())
 _ASIDE_ROLES = frozenset("banner navigation complementary contentinfo search dialog alert".split())
 _ASIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|recommended|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|subscription|toolbar|widgets?)([\s_-]|$)", re.I)
+    r"(^|[\s_-])(advert\w*|banner|header|masthead|notice|share|sharing|sidebar|social|subscribe|subscription|toolbar)([\s_-]|$)", re.I)
+#: Names of comments, navigation, teasers and overlays: an article inside is not the page's own.
+_FOREIGN_NAMES = re.compile(
+    r"(^|[\s_-])(ad|ads|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|popup|promo\w*|recommended|related|replies|reply|respond|sponsor\w*|widgets?)([\s_-]|$)", re.I)
+#: Names that tell of a layout's parts, or of the place of an article's heading, rather than of the box itself.
+_OTHER_NAMES = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[_-][\w-]+|(?:article|content|entry|page|post|story)[_-]*header)(?![\w-])", re.I)
+#: How firmly a box is marked: by a loose sign, by a name of something foreign, or by what it is.
+_LOOSE, _FOREIGN, _FIRM = 1, 2, 3
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|([^\s=/>\"']+)")
 
@@ -40,11 +47,15 @@ class Box:
 
     tag: str
     path: str
-    aside: bool
+    mark: int  #: how firmly it or a box around it is marked as no main text; 0 if not
     open_at: int  #: number of blocks read before it
     close_at: int = -1
     parent: int = -1
 
+    @property
+    def aside(self) -> bool:
+        return self.mark > 0
+
 
 @dataclass
 class Page:
@@ -58,12 +69,42 @@ def _attributes(text: str) -> dict[str, str]:
     return {(m[1] or m[5]).lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(text)}
 
 
-def _is_aside(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _ASIDE_TAGS or attributes.get("role", "").lower() in _ASIDE_ROLES or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
+def _mark(tag: str, attributes: dict[str, str], in_article: bool) -> int:
+    if attributes.get("role", "").lower() in _ASIDE_ROLES or "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return _FIRM
     if re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I):
-        return True
-    return tag not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(f"{attributes.get('class', '')} {attributes.get('id', '')}"))
+        return _FIRM
+    if tag in _ASIDE_TAGS and tag not in ("form", "header"):
+        return _FIRM
+    if tag == "header" and in_article:
+        return 0
+    names = _OTHER_NAMES.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    if tag not in ("html", "body", "article", "main"):
+        if _FOREIGN_NAMES.search(names):
+            return _FOREIGN
+        if _ASIDE_NAMES.search(names):
+            return _LOOSE
+    return _LOOSE if tag in ("form", "header") else 0
+
+
+def _settle_marks(page: Page) -> None:
+    """Pass marks on to the boxes inside, except where the page's main text shows them to be wrong.
+
+    A loosely marked box with most of the page's running text is no aside, nor is one with a foreign name that
+    holds the page's heading too.  An article inside a loosely marked box stands for itself.
+    """
+    running, leads = [0] * len(page.boxes), [b.tag in ("h1", "main") for b in page.boxes]
+    for i, text, linked in page.blocks:
+        running[i] += max(0, len(text) - 2 * linked)
+    for i in range(len(page.boxes) - 1, 0, -1):
+        running[page.boxes[i].parent] += running[i]
+        leads[page.boxes[i].parent] |= leads[i]
+    for i, box in enumerate(page.boxes[1:], 1):
+        if 2 * running[i] > running[0] and (box.mark == _LOOSE or (box.mark == _FOREIGN and leads[i])):
+            box.mark = 0
+        around = page.boxes[box.parent].mark
+        if not (around == _LOOSE and box.tag in ("article", "main") and running[i]):
+            box.mark = max(box.mark, around)
 
 
 def read_page(html: str) -> Page:
@@ -72,7 +113,7 @@ def read_page(html: str) -> Page:
     A header inside an article holds its heading and counts as part of it.
     """
     page, stack, words, link, linked = Page(), [], [], 0, 0
-    page.boxes.append(Box("html", "", False, 0))
+    page.boxes.append(Box("html", "", 0, 0))
     stack.append(0)
 
     def end_block() -> None:
@@ -122,9 +163,8 @@ def read_page(html: str) -> Page:
                 continue  # a plain paragraph or entry needs no box of its own
             attributes, parent = _attributes(m[3]) if m[3] else {}, page.boxes[stack[-1]]
             names = " ".join(sorted(re.sub(r"\d+", "#", x) for x in attributes.get("class", "").lower().split()))
-            heads_article = tag == "header" and any(page.boxes[i].tag in ("article", "main") for i in stack)
-            aside = parent.aside or (_is_aside(tag, attributes) and not heads_article)
-            page.boxes.append(Box(tag, f"{parent.path}/{tag}{'.' + names if names else ''}", aside, len(page.blocks), parent=stack[-1]))
+            mark = _mark(tag, attributes, any(page.boxes[i].tag in ("article", "main") for i in stack))
+            page.boxes.append(Box(tag, f"{parent.path}/{tag}{'.' + names if names else ''}", mark, len(page.blocks), parent=stack[-1]))
             stack.append(len(page.boxes) - 1)
         elif tag == "hr":
             end_block()
@@ -132,6 +172,7 @@ def read_page(html: str) -> Page:
     end_block()
     for i in stack:
         page.boxes[i].close_at = len(page.blocks)
+    _settle_marks(page)
     return page
 
 

@@ -179,3 +179,22 @@ def test_inline_links_do_not_outweigh_plain_paragraphs():
     article = "".join(f"<p>{paragraph}<a href='/{i}'>a linked term</a> ends it." for i in range(20))
     page = webpages.read_page(f"<body><div class='story'>{article}</div><div class='box'>A short text without links.</div></body>")
     assert webpages.text_at(page, webpages.best_container(page)).count("ends it.") == 20
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'>{}</div>",
+    "<form id='all'><div class='top'>Menu</div>{}</form>",
+    "<div class='sidebar wide'>{}</div>",
+    "<div class='share'><article>{}</article></div><div>" + "Other words of the page. " * 40 + "</div>",
+])
+def test_loose_marks_do_not_hide_the_main_text(page):
+    article = "<div class='post-header'><h1>A heading</h1></div><p>" + "Words of the article. " * 20 + "</p>"
+    read = webpages.read_page(f"<body>{page.format(article)}</body>")
+    shown = [text for i, text, _ in read.blocks if not read.boxes[i].aside]
+    assert "A heading" in shown and any(text.startswith("Words of") for text in shown)
+
+
+def test_articles_among_comments_stay_aside():
+    # The comments are made up for this test.
+    comments = "<article><p class='x'>" + "I quite agree with this. " * 40 + "</p></article>"
+    assert webpages.text_at(webpages.read_page(f"<body><main><p>The article itself.</p></main><div id='comments'>{comments}</div></body>"), None) == "The article itself."
