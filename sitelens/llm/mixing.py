@@ -7,19 +7,21 @@ target shares; projected gradient steps find them, each of which sums one small
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import read_table, text_slices
 from sitelens.session import ensure_checkpoint_dir
 
-#: Labelled documents that a fit gathers at most.
+#: Labelled documents that a fit gathers, shared evenly by the domains, and how many each domain may have at least.
 MAX_TRAINING_ROWS = 4_000
+LEAST_OF_DOMAIN = 50
 
 
 @dataclass
@@ -32,7 +34,8 @@ class DomainClassifier:
     likelihood: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[str], smoothing: float = 0.1) -> DomainClassifier:
+    def fit(cls, texts: list[str], labels: list[str], sizes: dict[str, int], smoothing: float = 0.1) -> DomainClassifier:
+        """Learn words from texts with their labels; ``sizes`` says how many documents each domain has in all."""
         domains, numbers = sorted(set(labels)), {}
         rows = [[numbers.setdefault(w, len(numbers) + 1) for w in text.lower().split()] for text in texts]
         counts = np.full((len(numbers) + 1, len(domains)), smoothing)
@@ -40,7 +43,7 @@ class DomainClassifier:
             np.add.at(counts[:, domains.index(label)], row, 1)
         likelihood = np.log(counts / counts.sum(0))
         likelihood[0] = 0
-        return cls(domains, np.log([labels.count(d) / len(labels) for d in domains]), numbers, likelihood)
+        return cls(domains, np.log([sizes[d] / sum(sizes.values()) for d in domains]), numbers, likelihood)
 
     def posterior(self, text: str) -> tuple[np.ndarray, int]:
         """Domain probabilities and number of words; evidence counts as that of 20 words at most."""
@@ -53,13 +56,23 @@ class DomainClassifier:
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_TRAINING_ROWS, max_chars: int = 10_000) -> DomainClassifier:
-    """Learn domains from labelled documents of up to ``max_chars`` characters, ``max_rows`` at most, chosen by a hash of their id."""
-    chosen = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label")).orderBy(F.xxhash64("id"), "label").limit(max_rows)
-    rows = docs.where(F.length(text_col) <= max_chars).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("text", "label").limit(2 * max_rows).collect()
-    if not rows:
+    """Learn every domain that a labelled document has, from the first ``max_chars`` characters of some of its documents.
+
+    Each domain is learnt from an equal part of ``max_rows``, chosen by a hash of the id, but from up to
+    ``LEAST_OF_DOMAIN`` documents where there are many domains.
+    """
+    known = docs.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
+    labelled = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label")).join(known, "id", "left_semi")
+    sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if not sizes:
         return DomainClassifier([""], np.zeros(1), {}, np.zeros((1, 1)))
-    return DomainClassifier.fit([r.text or "" for r in rows], [r.label for r in rows])
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    chosen = labelled.withColumn("place", F.dense_rank().over(order)).where(
+        F.col("place") <= max(LEAST_OF_DOMAIN, max_rows // len(sizes))).select("id", "label").distinct()
+    rows = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, max_chars).alias("text")).join(F.broadcast(chosen), "id").groupBy(
+        "id", "label").agg(F.min("text").alias("text")).collect()
+    return DomainClassifier.fit([r.text or "" for r in rows], [r.label for r in rows], sizes)
 
 
 def domain_shares(text: Column, model: DomainClassifier) -> Column:
@@ -94,7 +107,8 @@ def mixing_rates(docs: DataFrame, model: DomainClassifier, targets: dict[str, fl
 
     ``targets`` weigh the domains; one that no labelled row has is left out, as it has no documents.  All
     columns and rows stay.  The total number of words is kept.  Steps end once every domain is within
-    ``tolerance`` of its share; texts without words get a rate like the others.
+    ``tolerance`` of its share, and a warning names those that are not after ``max_steps``; texts without words
+    get a rate like the others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     aim = np.array([max(0.0, targets.get(d, 0.0)) for d in model.domains])
@@ -106,12 +120,16 @@ def mixing_rates(docs: DataFrame, model: DomainClassifier, targets: dict[str, fl
     first = members.agg(F.sum(words), *(F.sum(words * share(i) * share(j)) for i in range(size) for j in range(size))).first()
     total = first[0] or 1.0
     overlap = np.array([x or 0.0 for x in first[1:]]).reshape(size, size) / total
-    scale = np.linalg.inv(overlap + 1e-3 * np.eye(size))  # domains are of unequal size; so are their steps
-    for _ in range(max_steps):
+    scale = np.linalg.inv(overlap + np.diag(1e-3 * overlap.diagonal() + 1e-9))  # domains are of unequal size; so are their steps
+    for step in range(max_steps + 1 if first[0] else 0):
         rated = members.withColumn("rate", _rates(F.col("mix_shares"), steps, pull))
         reached = np.array([x or 0.0 for x in rated.agg(*(F.sum(words * F.col("rate") * share(k)) for k in range(size))).first()]) / total
         if np.abs(reached - aim).max() <= tolerance:
             break
+        if step == max_steps:
+            missed = {d: round(float(x), 4) for d, x, y in zip(model.domains, reached, aim) if abs(x - y) > tolerance}
+            warnings.warn(f"domains that did not come to their target shares: {missed}", stacklevel=2)
+            break
         steps.append(scale @ (reached - aim))
     return marked.withColumn("mix_rate", _rates(F.col("mix_shares"), steps, pull)).withColumn(
         "mix_words", F.col("mix_shares")[size].cast("long")).withColumn("mix_shares", F.slice("mix_shares", 1, size))

@@ -69,6 +69,16 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert reached == pytest.approx([0.25, 0.5, 0.25], abs=0.01)
 
 
+def test_rare_domains_and_those_of_long_texts_get_their_share(spark):
+    rows = [(i, "red green blue pink " * 5, "x") for i in range(3000)] + [(5000, "uno dos tres cuatro " * 5, "y"), (5001, "eins zwei drei vier " * 800, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = mixing.fit_domains(docs, docs.select("doc_id", "lang"), "lang", max_rows=30)
+    assert model.domains == ["x", "y", "z"]
+    found = mixing.mixing_rates(docs, model, dict.fromkeys("xyz", 1.0)).toPandas()
+    weight = found.mix_words.to_numpy() * found.mix_rate.to_numpy()
+    assert (np.array(found.mix_shares.tolist()) * weight[:, None]).sum(0) / found.mix_words.sum() == pytest.approx([1 / 3] * 3, abs=0.01)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
