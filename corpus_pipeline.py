@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sitelens.llm.batches import read_table
 from sitelens.llm.decontaminate import benchmark_hits, without_spans
@@ -29,8 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that a document of a smaller id holds too."""
-    kept = remove_repeats(docs, others=("lang", "source")).select(F.col("id").alias("doc_id"), whole_characters(F.col("kept")).alias("text"), "lang", "source")
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    whole = {c: docs.schema[c].dataType for c in others if isinstance(docs.schema[c].dataType, IntegralType)}
+    sent = docs.withColumns({c: F.col(c).cast("string") for c in whole})  # pandas would round large numbers beside nulls
+    kept = remove_repeats(sent, others=others).withColumnRenamed("id", "doc_id").withColumn("text", whole_characters(F.col("kept")))
+    return kept.withColumns({"n_chars": F.length("text").cast("long")} | {c: F.col(c).cast(kind) for c, kind in whole.items()}).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

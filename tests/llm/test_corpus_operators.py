@@ -96,3 +96,10 @@ def test_stages_accept_an_empty_table(spark, data_dir):
     empty = spark.read.parquet(f"{root}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, root).count() == 0, name
+
+
+def test_cutting_repeats_keeps_further_columns(spark):
+    rows = [(1, "one text", 8, 2**62 + 1, ["a"], "en"), (2, "another", 7, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, crawl long, tags array<string>, lang string")
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert cut.columns == docs.columns and sorted(map(tuple, cut.collect())) == rows
