@@ -27,14 +27,15 @@ _COLUMNS = ["block", "bucket", "kind", "size", "packed", "counts"]
 class Grams:
     """The words of a block's texts as numbers, joined, and the n-grams that stay inside a text."""
 
-    def __init__(self, texts: list[str], bits: int):
+    def __init__(self, texts: list[bytes | None]):
+        """``texts`` are compressed UTF-8, as blocks hold them; a null has no words."""
         numbers: dict[str, int] = {}
-        words = [[numbers.setdefault(w, len(numbers)) for w in (text or "").lower().split()] for text in texts]
+        plain = ("" if text is None else zstandard.decompress(text).decode() for text in texts)
+        words = [[numbers.setdefault(w, len(numbers)) for w in text.lower().split()] for text in plain]
         hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in numbers], np.uint64)
         self.lengths = np.array([len(w) for w in words], np.int64)
         self.words = hashes[np.array([n for w in words for n in w], np.int64)]
         self.place = np.arange(len(self.words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        self.bits = np.uint64(64 - bits)
 
     def of(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Last word's position and hash of every n-gram."""
@@ -42,7 +43,7 @@ class Grams:
         total = np.full(len(ends), order, np.uint64)
         for k in range(order - 1, -1, -1):
             total = (total ^ (total >> np.uint64(29)) ^ self.words[ends - k]) * _MIX
-        return ends, (total ^ (total >> np.uint64(32))) * _MIX >> self.bits
+        return ends, (total ^ (total >> np.uint64(32))) * _MIX
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +92,15 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A word scores the share of its history's occurrences that it follows, or 0.4 times its score under a
     shorter history where that n-gram occurs nowhere else.  A word that occurs nowhere else scores as if it
     occurred once more in the corpus.  Texts without words have the score 0.  N-grams are told apart by
-    hashes that less than one in 4,000 shares with another.
+    hashes of 64 bits.
     """
-    blocks, count, size = deal_blocks(docs, id_col, text_col, block_bytes)
-    bits = min(64, size.bit_length() + 12)
+    blocks, count, _ = deal_blocks(docs, id_col, text_col, block_bytes)
     words = docs.agg(F.sum(F.regexp_count(text_col, F.lit(r"\S+")).cast("long"))).first()[0] or 1
     message = "block int, bucket int, kind int, size long, packed binary, counts binary"
-    width = (1 << bits) // count + 1
+    width = (1 << 64) // count + 1
 
     def tell(rows: pd.DataFrame) -> pd.DataFrame:
-        grams, block, out = Grams(rows.text.tolist(), bits), int(rows.block.iloc[0]), []
+        grams, block, out = Grams(rows.text.tolist()), int(rows.block.iloc[0]), []
         for order in ORDERS:
             hashes, counts = distinct(grams.of(order)[1])
             cuts = np.searchsorted(hashes, np.array([width * b for b in range(1, count)], np.uint64))
@@ -112,7 +112,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def score(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return pd.DataFrame(columns=["id", "n_words", "log_score"])
-        grams, others = Grams(rows.text.tolist(), bits), {}
+        grams, others = Grams(rows.text.tolist()), {}
         for order in ORDERS:
             ends, hashes = grams.of(order)
             counted = np.concatenate([np.zeros(0, np.int64), *map(_expand, totals[totals.kind == order].sort_values("bucket").counts)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,33 @@ def test_backoff_scores_follow_the_counts(spark):
     assert rows[4].n_words == 0 and rows[4].log_score == 0
 
 
+def test_backoff_scores_equal_a_plain_count(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(30)]
+    texts = [" ".join(rng.choice(words, rng.integers(0, 60))) for _ in range(300)]
+    texts += [texts[0], None, "", "  ", "word " * 30_000, "Straße ß \U0001f600"]
+    split = [(text or "").lower().split() for text in texts]
+    counts = Counter(tuple(w[i - n + 1 : i + 1]) for w in split for n in (1, 2, 3) for i in range(n - 1, len(w)))
+    total, back = sum(map(len, split)), np.log(language_model.BACKOFF)
+
+    def score(words: list[str], i: int) -> float:
+        for n in (3, 2):
+            if i >= n - 1:
+                gram = tuple(words[i - n + 1 : i + 1])
+                seen, history = counts[gram] - 1, counts[gram[:-1]] - 1
+                if seen > 0 and history > 0:
+                    return np.log(seen / history) + (3 - n) * back
+        return np.log(max(counts[words[i],] - 1, 1) / total) + 2 * back
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.id: r for r in language_model.backoff_scores(docs, block_bytes=20_000).collect()}
+    assert len(found) == len(texts)
+    for k, own in enumerate(split):
+        assert found[k].n_words == len(own)
+        assert found[k].log_score == pytest.approx(sum(score(own, i) for i in range(len(own))), rel=1e-9, abs=1e-9), k
+    assert language_model.backoff_scores(docs.limit(0)).count() == 0
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     words = {"x": "red green blue pink", "y": "uno dos tres cuatro", "z": "eins zwei drei vier"}
     rows = [(i, " ".join([words[d]] * (3 + i % 5)), d) for i, d in enumerate("x" * 60 + "y" * 20 + "z" * 10)] + [(900, None, None), (901, "", "x")]
