@@ -18,7 +18,7 @@ _SPACE = r"[^\S\x1c-\x1f]"
 _SOLID = r"[\S\x1c-\x1f]"
 
 #: A byte-level split never joins a character with white space that follows it, so texts may be cut there.
-_PIECE = re.compile(rf"{_SPACE}*{_SOLID}+|{_SPACE}+")
+PIECE = re.compile(rf"{_SPACE}*{_SOLID}+|{_SPACE}+")
 _CUT = re.compile(rf"(?<={_SOLID})(?={_SPACE})")
 
 
@@ -46,7 +46,7 @@ class PieceCounter:
         return [sum(self._count_part(part) for part in cut_long(text)) for text in texts]
 
     def _count_part(self, text: str) -> int:
-        pieces = _PIECE.findall(text)
+        pieces = PIECE.findall(text)
         if len(self.known) > self.cache_size:
             self.known.clear()
         if new := [piece for piece in set(pieces) if piece not in self.known]:
