@@ -19,9 +19,12 @@ tree of every forest, grows in the same Spark jobs:
   values; rounds are sequential, all models advance together, and the
   per-row margins are checkpointed every few rounds to keep lineage short.
 
+Where every model's training rows fit a task, as bags of the stores of one
+chain do, each model grows in a task of its own instead (``tree_tasks``),
+which saves the thousands of small jobs that boosting takes level by level.
+
 Trees are returned as small tables (model, tree, node, feature, bin) and
-(model, tree, node, value); scoring evaluates them with higher-order
-functions over a broadcast array of trees per model group, without
+(model, tree, node, value); scoring applies them to batches of rows, without
 exploding rows per tree.
 """
 
@@ -29,10 +32,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.operators import tree_tasks
 from sitelens.operators.sampling import unit_hash
 from sitelens.session import ensure_checkpoint_dir
 
@@ -41,6 +47,28 @@ _POISSON_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9
                 0.9963401531726563, 0.9994058151824183, 0.9999167588507119, 0.9999897508033253, 0.9999988747974494]
 
 
+# Training rows of a model up to which it grows in one task; about 200 bytes each.
+ROWS_PER_TASK = 2_000_000
+
+
+def _grow_in_tasks(base: DataFrame, model_cols: list[str], grow) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Splits, leaves and priors of all models, each grown by ``grow(rows, key)`` in a task; None if one is too large."""
+    largest, models = base.groupBy(*model_cols).count().agg(F.max("count"), F.count(F.lit(1))).first()
+    if models and largest > ROWS_PER_TASK:
+        return None
+    keys = ", ".join(f"`{c}` {base.schema[c].dataType.simpleString()}" for c in model_cols)
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return grow(rows, key).assign(**dict(zip(model_cols, key)))[[*model_cols, "tree", "node", "f", "b", "value"]]
+
+    # The rows are few but take long, so each model gets its own task.
+    dealt = base.repartition(max(1, models), *model_cols).groupBy(*model_cols)
+    nodes = dealt.applyInPandas(fit, f"{keys}, tree int, node int, f int, b int, value double").checkpoint(eager=True)
+    leaf = F.col("f") < 0
+    return (nodes.where(~leaf).drop("value"), nodes.where(leaf & (F.col("tree") >= 0)).drop("f", "b"),
+            nodes.where(F.col("tree") < 0).select(*model_cols, F.col("value").alias("_f0")))
+
+
 def bin_edges(df: DataFrame, features: list[str], max_bins: int = 32) -> dict[str, list[float]]:
     """Distinct approximate quantile edges per feature (at most max_bins - 1 each)."""
     probs = [i / max_bins for i in range(1, max_bins)]
@@ -85,7 +113,7 @@ def _best_splits(state: DataFrame, group: list[str], d: int, *, min_leaf: float,
     gain = (F.col("GL") * F.col("GL") / (F.col("HL") + F.lit(lam)) + gr * gr / (hr + F.lit(lam))
             - F.col("GT") * F.col("GT") / (F.col("HT") + F.lit(lam)))
     ok = (F.col("CL") >= F.lit(min_leaf)) & (cr >= F.lit(min_leaf)) & (F.col("HL") > 0) & (hr > 0)
-    cand = c.where(ok).withColumn("gain", gain).where(F.col("gain") > F.lit(1e-12))
+    cand = c.where(ok).withColumn("gain", F.round(gain, 9)).where(F.col("gain") > F.lit(1e-12))
     best = cand.groupBy(*group, "node").agg(
         F.max(F.struct(F.col("gain").alias("g"), (-F.col("f")).alias("nf"), (-F.col("b")).alias("nb"))).alias("_m"))
     return best.select(*group, "node", (-F.col("_m.nf")).cast("int").alias("f"), (-F.col("_m.nb")).cast("int").alias("b"))
@@ -152,6 +180,12 @@ def fit_forest(rows: DataFrame, model_cols: list[str], features: list[str], *, t
     base = with_bins(rows, features, edges).select(
         *model_cols, "_rid", F.col(label).cast("double").alias("_y"),
         (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"), "_bins")
+    subset = max(1, math.ceil(math.sqrt(d)))
+    small = _grow_in_tasks(base.drop("_rid"), model_cols,
+                           lambda own, key: tree_tasks.forest_nodes(own, key, trees, depth, min_leaf, subset, seed))
+    if small:
+        return {"splits": small[0], "leaves": small[1], "edges": edges, "features": features, "depth": depth,
+                "group": [*model_cols, "tree"], "model_cols": model_cols, "kind": "forest"}
     tr = base.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
     boot = _poisson(unit_hash(F.lit(seed), *[F.col(c) for c in model_cols], F.col("tree"), F.col("_rid")))
     tr = tr.withColumn("_bw", boot * F.col("_w")).where(F.col("_bw") > 0)
@@ -159,7 +193,7 @@ def fit_forest(rows: DataFrame, model_cols: list[str], features: list[str], *, t
                       F.col("_bw").alias("_c"))
     group = [*model_cols, "tree"]
     splits, at_leaves = grow_level_wise(state, group, d, depth, min_leaf=min_leaf, lam=0.0,
-                                        subset=max(1, math.ceil(math.sqrt(d))), seed=seed)
+                                        subset=subset, seed=seed)
     leaves = at_leaves.groupBy(*group, "node").agg((F.sum("_g") / F.sum("_h")).alias("value")).checkpoint(eager=True)
     return {"splits": splits, "leaves": leaves, "edges": edges, "features": features, "depth": depth,
             "group": group, "model_cols": model_cols, "kind": "forest"}
@@ -177,6 +211,11 @@ def fit_boosting(rows: DataFrame, model_cols: list[str], features: list[str], *,
     base = with_bins(rows, features, edges).select(
         *model_cols, "_rid", F.col(label).cast("double").alias("_y"),
         (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"), "_bins")
+    small = _grow_in_tasks(base.drop("_rid"), model_cols,
+                           lambda own, _: tree_tasks.boosting_nodes(own, rounds, depth, step, min_leaf, lam))
+    if small:
+        return {"splits": small[0], "leaves": small[1], "edges": edges, "features": features, "depth": depth,
+                "group": [*model_cols, "tree"], "model_cols": model_cols, "kind": "boosting", "prior": small[2]}
     prior = base.groupBy(*model_cols).agg(
         F.log(F.greatest(F.lit(1e-12), F.sum(F.col("_w") * F.col("_y"))) /
               F.greatest(F.lit(1e-12), F.sum(F.col("_w") * (F.lit(1.0) - F.col("_y"))))).alias("_f0"))
@@ -215,68 +254,33 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def tree_arrays(model: dict, by: list[str]) -> DataFrame:
-    """One row per ``by`` key holding every tree of its models as maps (node → split, node → value)."""
-    group = model["group"]
-    sp = model["splits"].groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("node", F.struct("f", "b")))).alias("_s"))
-    lv = model["leaves"].groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("node", "value"))).alias("_v"))
-    t = lv.join(sp, group, "left")
-    t = t.withColumn("_s", F.coalesce("_s", F.create_map().cast("map<int,struct<f:int,b:int>>")))
-    out = t.groupBy(*by).agg(F.collect_list(F.struct("_s", "_v")).alias("_trees"))
-    if model["kind"] == "boosting":
-        out = out.join(model["prior"].groupBy(*by).agg(F.collect_list("_f0").alias("_f0s")), by, "left")
-    return out
-
-
-def _leaf_value(tree: Column, bins: Column, depth: int) -> Column:
-    def step(n, _):
-        sp = tree["_s"][n]
-        right = F.when(F.element_at(bins, sp["f"] + 1) > sp["b"], 1).otherwise(0)
-        return F.when(sp.isNull(), n).otherwise(n * 2 + 1 + right)
+def scorer(model: dict, by: list[str]):
+    """A function of (``by`` columns, bins) that gives the mean score of the models of each row's group.
 
-    node = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
-    return F.coalesce(tree["_v"][node], F.lit(0.0))
+    The trees of all models go to every task: their number is set by folds, bags and rounds, not by the data.
+    Rows of a group without models score null.
+    """
+    splits, leaves = model["splits"].toPandas(), model["leaves"].toPandas()
+    priors = model["prior"].toPandas() if model["kind"] == "boosting" else None
+    depth, groups = model["depth"], {}
+    for key, own in leaves.groupby(by):
+        pick = lambda table: table[(table[by] == list(key)).all(axis=1)]
+        groups[key] = tree_tasks.arrays(pick(splits), own, None if priors is None else pick(priors), model["model_cols"], depth)
+    shared = model["leaves"].sparkSession.sparkContext.broadcast(groups)
+
+    @F.pandas_udf("double")
+    def score(keys: pd.DataFrame, bins: pd.Series) -> pd.Series:
+        out = np.full(len(bins), np.nan)
+        for key, places in keys.groupby(list(keys.columns)).indices.items():
+            trees = shared.value.get(key if isinstance(key, tuple) else (key,))
+            if trees is not None:
+                out[places] = tree_tasks.mean_score(trees, np.stack(bins.iloc[places].to_numpy()).astype(np.int64), depth)
+        return pd.Series(out)
+
+    return score
 
 
 def predict(model: dict, df: DataFrame, by: list[str], out: str = "score") -> DataFrame:
-    """Mean prediction over the models of each row's ``by`` group.
-
-    Forests: mean leaf share over all trees of all models of the group.
-    Boosting: mean over models of sigmoid(prior + sum of leaf values); each
-    model contributes the same number of trees, so the sum of all leaves is
-    split evenly by dividing the group total by the model count.
-    """
-    arr = tree_arrays(model, by)
-    binned = with_bins(df, model["features"], model["edges"])
-    j = binned.join(F.broadcast(arr), by, "left")
-    depth = model["depth"]
-    total = F.aggregate(F.col("_trees"), F.lit(0.0), lambda acc, t: acc + _leaf_value(t, F.col("_bins"), depth))
-    if model["kind"] == "forest":
-        res = j.withColumn(out, total / F.size("_trees"))
-        return res.drop("_trees", "_bins")
-    raise ValueError("use predict_boosting for boosted models")
-
-
-def predict_boosting(model: dict, df: DataFrame, by: list[str], out: str = "score") -> DataFrame:
-    """Mean over the models of each row's group of sigmoid(prior + sum of that model's leaf values)."""
-    group = model["group"]
-    mc = model["model_cols"]
-    sp = model["splits"].groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("node", F.struct("f", "b")))).alias("_s"))
-    lv = model["leaves"].groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("node", "value"))).alias("_v"))
-    t = lv.join(sp, group, "left").withColumn("_s", F.coalesce("_s", F.create_map().cast("map<int,struct<f:int,b:int>>")))
-    per_model = t.groupBy(*mc).agg(F.collect_list(F.struct("_s", "_v")).alias("_trees")).join(model["prior"], mc, "inner")
-    grouped = per_model.groupBy(*by).agg(F.collect_list(F.struct("_f0", "_trees")).alias("_models"))
-    binned = with_bins(df, model["features"], model["edges"])
-    j = binned.join(F.broadcast(grouped), by, "left")
-    depth = model["depth"]
-
-    def model_prob(m):
-        margin = F.aggregate(m["_trees"], m["_f0"], lambda acc, tr: acc + _leaf_value(tr, F.col("_bins"), depth))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-    total = F.aggregate(F.col("_models"), F.lit(0.0), lambda acc, m: acc + model_prob(m))
-    return j.withColumn(out, total / F.size("_models")).drop("_models", "_bins")
-
-
-def persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Mean prediction over the models of each row's ``by`` group: leaf shares of forests, probabilities of boosting."""
+    score = scorer(model, by)(F.struct(*by), "_bins")
+    return with_bins(df, model["features"], model["edges"]).withColumn(out, F.nanvl(score, F.lit(None).cast("double"))).drop("_bins")

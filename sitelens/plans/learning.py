@@ -349,8 +349,7 @@ def cv_bagged_trees(frame: DataFrame, features: list[str], kind: str, bags: int,
         "tset", "bag", F.struct(*SITE_KEY).alias("_rid"), F.col("s").alias("y"), "w", *features)
     fit = trees.fit_forest if kind == "forest" else trees.fit_boosting
     model = fit(train, ["tset", "bag"], features, seed=seed, **params)
-    pred = trees.predict if kind == "forest" else trees.predict_boosting
-    held = pred(model, test_scaled.withColumn("tset", F.col("fold")), ["tset"]).drop("tset")
+    held = trees.predict(model, test_scaled.withColumn("tset", F.col("fold")), ["tset"]).drop("tset")
     held = held.withColumn("score", F.coalesce("score", F.lit(0.5)))
     refitted = None
     if refit:

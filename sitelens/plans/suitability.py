@@ -94,8 +94,7 @@ def score_with_tree_model(model: dict, points: DataFrame, key: list[str]) -> Dat
 
     feats = model["features"]
     scaled = apply_scaler(points, model["scaler"], feats, None).withColumn("tset", F.lit(-1))
-    pred = trees.predict if model["kind"] == "forest" else trees.predict_boosting
-    scored = pred(model, scaled, ["tset"], out="score_raw").select(*key, "score_raw")
+    scored = trees.predict(model, scaled, ["tset"], out="score_raw").select(*key, "score_raw")
     c = max(model["meta"]["calibration"], 1e-6)
     return scored.withColumn("score_cal", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("score_raw") / F.lit(c))))
 
