@@ -272,37 +272,48 @@ def site_feature_table(spark: SparkSession, root: str) -> DataFrame:
 REGIONAL_COLUMNS = ["avg_income", "workers", "living_population", "land_price"]
 
 
-def repair_frame(spark: SparkSession, root: str, knn: int = 10, quarter: int = STATS_QUARTER) -> DataFrame:
-    """Ordered repair: code crosswalk for regional statistics, then nearest-site means; values present stay.
+def repair_frame(table: DataFrame, crosswalk: DataFrame, statistics: DataFrame, riders: DataFrame, knn: int = 10) -> DataFrame:
+    """Ordered repair of a feature table; values present stay and ``repaired`` lists each change and its rule.
 
-    Rule 1 maps a registry code missing from the statistics to its paired
-    new code and takes that code's income and workers.  Rule 2 fills every
-    regional column still missing with the rounded mean of the ``knn``
-    nearest sites holding a value.  ``repaired`` lists the columns changed.
+    1. ``report``: missing ridership from ``riders``, the second operator's figures for the nearest station.
+    2. ``crosswalk``: a registry code missing from the statistics takes the figures of its paired new code.
+    3. ``donor``: the rounded mean of the neighbouring regions' sites.
+    4. ``nearest``: the rounded mean of the ``knn`` nearest sites holding a value.
+    5. ``constant``: regions for which no one counts workers have none.
+
+    Donors are sites that had a value of their own or by crosswalk; what later rules fill never serves them.
     """
-    table = feature_table(spark, root)
-    cw = crosswalk_frame(spark, root).select(F.col("old_code").alias("region_code"), "new_code")
-    inc = region_income_quarter(spark, root, quarter).select(F.col("region_code").alias("new_code"), F.col("avg_income").alias("_ci"))
-    wrk = region_workers_quarter(spark, root, quarter).select(F.col("region_code").alias("new_code"), F.col("workers").cast("double").alias("_cw"))
-    t = table.join(F.broadcast(cw), "region_code", "left").join(F.broadcast(inc), "new_code", "left").join(F.broadcast(wrk), "new_code", "left")
-    t = t.withColumn("_r_income", F.col("avg_income").isNull() & F.col("_ci").isNotNull()).withColumn(
-        "_r_workers", F.col("workers").isNull() & F.col("_cw").isNotNull())
-    t = t.withColumn("avg_income", F.coalesce("avg_income", "_ci")).withColumn("workers", F.coalesce("workers", "_cw")).drop(
-        "new_code", "_ci", "_cw")
-    flags = [F.when(F.col("_r_income"), F.lit("avg_income:crosswalk")), F.when(F.col("_r_workers"), F.lit("workers:crosswalk"))]
+    from sitelens.plans.repairs import RULES, apply_rules
+
+    spark = table.sparkSession
+    paired = crosswalk.select(F.col("old_code").alias("region_code"), "new_code").join(
+        statistics.select(F.col("region_code").alias("new_code"), F.col("avg_income").alias("_new_avg_income"),
+                          F.col("workers").cast("double").alias("_new_workers")), "new_code").drop("new_code")
+    filled = table.join(paired, "region_code", "left").join(riders.select(*SITE_KEY, F.col("daily_riders").cast("double").alias("_new_daily_riders")), SITE_KEY, "left")
+    flags, values = [], {}
+    for column, rule in (("daily_riders", "report"), ("avg_income", "crosswalk"), ("workers", "crosswalk")):
+        flags.append(F.when(F.col(column).isNull() & F.col(f"_new_{column}").isNotNull(), F.lit(f"{column}:{rule}")))
+        values[column] = F.coalesce(column, f"_new_{column}")
     ensure_checkpoint_dir(spark)
-    base = t.checkpoint()
-    out = base
+    base = filled.withColumn("repaired", F.array_compact(F.array(*flags))).withColumns(values).select(*table.columns, "repaired").checkpoint()
+
+    offers = apply_rules(base, [rule for rule in RULES if rule.offsets])
     for c in REGIONAL_COLUMNS:
-        fill = knn_fill_values(base, c, knn).withColumnRenamed("_fill", f"_f_{c}")
-        out = out.join(fill, SITE_KEY, "left")
-        flags.append(F.when(F.col(c).isNull() & F.col(f"_f_{c}").isNotNull(), F.lit(f"{c}:nearest")))
-    out = out.withColumn("repaired", F.array_compact(F.array(*flags)))
+        offers = offers.join(knn_fill_values(base, c, knn).withColumnRenamed("_fill", f"_near_{c}"), SITE_KEY, "left")
+    changes = [F.col("repaired")]
     for c in REGIONAL_COLUMNS:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_f_{c}")))
-    return out.drop("_r_income", "_r_workers", *[f"_f_{c}" for c in REGIONAL_COLUMNS])
+        if f"{c}_rule" in offers.columns:
+            changes.append(F.array(F.when(F.col(f"{c}_rule").isNotNull(), F.concat(F.lit(f"{c}:"), F.col(f"{c}_rule")))))
+        changes.append(F.array(F.when(F.col(c).isNull() & F.col(f"_near_{c}").isNotNull(), F.lit(f"{c}:nearest"))))
+    near = offers.withColumn("repaired", F.array_compact(F.concat(*changes))).withColumns({c: F.coalesce(c, f"_near_{c}") for c in REGIONAL_COLUMNS})
+    last = apply_rules(near.select(*base.columns), [rule for rule in RULES if not rule.offsets])
+    named = F.array_compact(F.array(F.when(F.col("workers_rule").isNotNull(), F.concat(F.lit("workers:"), F.col("workers_rule")))))
+    return last.withColumn("repaired", F.concat("repaired", named)).select(*base.columns)
 
 
-def repair_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def repair_feature_table(spark: SparkSession, root: str, quarter: int = STATS_QUARTER) -> DataFrame:
     """The feature table after ordered repairs, never overwriting a value already present."""
-    return repair_frame(spark, root)
+    from sitelens.plans.repairs import fill_from_nearest_facility
+
+    statistics = region_income_quarter(spark, root, quarter).join(region_workers_quarter(spark, root, quarter), "region_code", "full")
+    return repair_frame(feature_table(spark, root), crosswalk_frame(spark, root), statistics, fill_from_nearest_facility(spark, root))

@@ -8,7 +8,7 @@ aggregate to normalised (line_key, station_key) pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.geo import in_study_box
@@ -146,6 +146,38 @@ def ridership_match_report(spark: SparkSession, root: str) -> DataFrame:
     return attach_scalars(unmatched, rate).select("line_key", "station_key", "spellings", "match_rate")
 
 
+def _spellings(**keys: Column) -> Column:
+    """An array of tiers, best first, each with the spelling that counts in it."""
+    return F.array(*(F.struct(F.lit(tier).alias("tier"), key.alias("key")) for tier, key in keys.items()))
+
+
+def base_name(name: str) -> Column:
+    return F.trim(F.substring_index(name, "(", 1))
+
+
+def cascade_join(names: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each name's partner in the first tier that finds one: (station, partner, tier), nulls where none does.
+
+    Both tables have distinct names in ``station``.  One equi-join on tier and spelling finds the partners of
+    all tiers; of several in the best tier, the smallest by code point is taken.
+    """
+    name, base = F.col("station"), base_name("station")
+    alias = F.when(name.endswith("역"), F.expr("left(station, char_length(station) - 1)")).otherwise(F.concat(name, F.lit("역")))
+    known = partners.select(name.alias("partner"), F.explode(_spellings(exact=name, alias=name, base=base)).alias("k")).select("partner", "k.*")
+    wanted = names.select("station", F.posexplode(_spellings(exact=name, alias=alias, base=base)).alias("rank", "k")).select("station", "rank", "k.*")
+    best = wanted.join(known, ["tier", "key"]).groupBy("station").agg(F.min(F.struct("rank", "partner", "tier")).alias("best"))
+    return names.join(best, "station", "left").select("station", "best.partner", "best.tier")
+
+
+def cascade_name_join(spark: SparkSession, root: str, month: int = VOLUME_MONTH, days: int = VOLUME_DAYS) -> DataFrame:
+    """Daily riders of every station name, found by exact name, else alias, else the name before its parenthesis."""
+    rows = first_deliveries(read_table(spark, root, "ridership").where(F.col("month") == month))
+    riders = rows.groupBy("station").agg(F.sum(_null_safe_sum(RIDERSHIP_COUNT_COLUMNS)).alias("_sum"))
+    joined = cascade_join(read_table(spark, root, "stations").select("station").distinct(), riders.select("station"))
+    daily = riders.select(F.col("station").alias("partner"), F.bround(F.col("_sum") / F.lit(float(days)), 0).cast("bigint").alias("daily_riders"))
+    return joined.join(daily, "partner", "left").select("station", "partner", "tier", "daily_riders")
+
+
 def filter_extent_and_period(spark: SparkSession, root: str, month: int = VOLUME_MONTH) -> DataFrame:
     """Station rows inside the study box and ridership rows of one month (filters reach the scan)."""
     st = read_table(spark, root, "stations").where(in_study_box("lat", "lon")).select(
