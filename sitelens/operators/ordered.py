@@ -113,3 +113,16 @@ def row_positions(df: DataFrame, order_col: str, tie_cols: list[str], *, group_c
     tie = Window.partitionBy(*group_cols, order_col).orderBy(*[F.col(c) for c in tie_cols])
     within = F.when(F.col("_ties") > 1, F.row_number().over(tie)).otherwise(F.lit(1))
     return j.withColumn(name, (F.col("before_n") + within).cast("bigint")).drop("before_n", "_ties")
+
+
+def interpolated_quantile(df: DataFrame, value_col: str, q: float) -> float | None:
+    """The exact ``q``-quantile of a column's values, interpolated between neighbours; null without values."""
+    rs = running_sums(value_counts(df, [], value_col), [], value_col, ["n"]).select(value_col, "before_n", "cum_n")
+    size = rs.agg(F.max("cum_n")).first()[0]
+    if not size:
+        return None
+    place = (size - 1) * q
+    low, high = int(place), min(int(place) + 1, size - 1)
+    held = lambda k: F.max(F.when((F.col("before_n") <= k) & (F.col("cum_n") > k), F.col(value_col)))
+    below, above = rs.agg(held(low), held(high)).first()
+    return below + (above - below) * (place - low)

@@ -26,9 +26,9 @@ class Rows(NamedTuple):
 
 
 class Growth(NamedTuple):
-    """Split nodes of the trees (tree, node, feature, bin) and the leaf that each row reached."""
+    """Split nodes of the trees (tree, node, feature, bin, gain) and the leaf that each row reached."""
 
-    splits: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    splits: list[tuple[np.ndarray, ...]]
     node: np.ndarray
 
 
@@ -64,7 +64,7 @@ def grow(rows: Rows, trees: int, depth: int, min_leaf: float, lam: float, subset
         if not len(good):
             break
         feature, cut = np.divmod(best, bins)
-        splits.append((good >> level, (good & ((1 << level) - 1)) + first, feature[good], cut[good]))
+        splits.append((good >> level, (good & ((1 << level) - 1)) + first, feature[good], cut[good], gain[good, best[good]]))
         split = np.zeros(cells, bool)
         split[good] = True
         active, cell = active[split[cell]], cell[split[cell]]
@@ -73,11 +73,11 @@ def grow(rows: Rows, trees: int, depth: int, min_leaf: float, lam: float, subset
 
 
 def _nodes(growth: Growth, rows: Rows, first_tree: int, value) -> tuple[np.ndarray, ...]:
-    """The grown trees as columns tree, node, f, b, value; leaves have a feature of -1, splits a value of 0."""
+    """The grown trees as columns tree, node, f, b, value; leaves have a feature of -1, splits their gain for a value."""
     leaf, at = np.unique(rows.tree << 32 | growth.node, return_inverse=True)
     values = value(np.bincount(at, rows.g), np.bincount(at, rows.h))
     none = np.full(len(leaf), -1)
-    parts = [(t, n, f, b, np.zeros(len(t))) for t, n, f, b in growth.splits] + [(leaf >> 32, leaf & 0xFFFFFFFF, none, none, values)]
+    parts = [*growth.splits, (leaf >> 32, leaf & 0xFFFFFFFF, none, none, values)]
     tree, *rest = (np.concatenate(x) for x in zip(*parts))
     return tree + first_tree, *rest
 

@@ -65,7 +65,7 @@ def _grow_in_tasks(base: DataFrame, model_cols: list[str], grow) -> tuple[DataFr
     dealt = base.repartition(max(1, models), *model_cols).groupBy(*model_cols)
     nodes = dealt.applyInPandas(fit, f"{keys}, tree int, node int, f int, b int, value double").checkpoint(eager=True)
     leaf = F.col("f") < 0
-    return (nodes.where(~leaf).drop("value"), nodes.where(leaf & (F.col("tree") >= 0)).drop("f", "b"),
+    return (nodes.where(~leaf).withColumnRenamed("value", "gain"), nodes.where(leaf & (F.col("tree") >= 0)).drop("f", "b"),
             nodes.where(F.col("tree") < 0).select(*model_cols, F.col("value").alias("_f0")))
 
 
@@ -116,12 +116,13 @@ def _best_splits(state: DataFrame, group: list[str], d: int, *, min_leaf: float,
     cand = c.where(ok).withColumn("gain", F.round(gain, 9)).where(F.col("gain") > F.lit(1e-12))
     best = cand.groupBy(*group, "node").agg(
         F.max(F.struct(F.col("gain").alias("g"), (-F.col("f")).alias("nf"), (-F.col("b")).alias("nb"))).alias("_m"))
-    return best.select(*group, "node", (-F.col("_m.nf")).cast("int").alias("f"), (-F.col("_m.nb")).cast("int").alias("b"))
+    return best.select(*group, "node", (-F.col("_m.nf")).cast("int").alias("f"), (-F.col("_m.nb")).cast("int").alias("b"),
+                       F.col("_m.g").alias("gain"))
 
 
 def _advance(state: DataFrame, splits: DataFrame, group: list[str]) -> DataFrame:
     """Move rows of split nodes to their child; rows of unsplit nodes become final."""
-    j = state.join(F.broadcast(splits.withColumnRenamed("f", "_sf").withColumnRenamed("b", "_sb")), [*group, "node"], "left")
+    j = state.join(F.broadcast(splits.drop("gain").withColumnRenamed("f", "_sf").withColumnRenamed("b", "_sb")), [*group, "node"], "left")
     go_right = (F.element_at("_bins", F.col("_sf") + 1) > F.col("_sb")).cast("int")
     child = F.col("node") * 2 + 1 + go_right
     return j.withColumn("_done", F.col("_sf").isNull()).withColumn(
@@ -175,6 +176,7 @@ def fit_forest(rows: DataFrame, model_cols: list[str], features: list[str], *, t
     the weighted share of positives.
     """
     ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)  # read for the edges, the sizes and the fits
     edges = edges or bin_edges(rows, features, max_bins)
     d = len(features)
     base = with_bins(rows, features, edges).select(
@@ -206,6 +208,7 @@ def fit_boosting(rows: DataFrame, model_cols: list[str], features: list[str], *,
     """Gradient-boosted trees with log loss for every model key at once (Newton leaves, shrinkage ``step``)."""
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)  # read for the edges, the sizes and the fits
     edges = edges or bin_edges(rows, features, max_bins)
     d = len(features)
     base = with_bins(rows, features, edges).select(

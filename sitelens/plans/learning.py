@@ -324,38 +324,44 @@ def cv_bagged_mllib(frame: DataFrame, features: list[str], make_estimator, bags:
     return base.join(mean, SITE_KEY, "left").withColumn("score", F.coalesce("score", F.lit(0.5)))
 
 
-def cv_bagged_trees(frame: DataFrame, features: list[str], kind: str, bags: int, seed: int = SEED, folds: int = FOLDS,
-                    refit: bool = False, trainable: str | None = None, **params) -> tuple[DataFrame, dict | None]:
-    """Held-out PU bagging with grouped tree models (``kind`` 'forest' or 'boosting').
+def fit_bagged_trees(frame: DataFrame, features: list[str], kind: str, bags: int, seed: int = SEED, folds: int = FOLDS,
+                     refit: bool = False, **params) -> tuple[dict, DataFrame]:
+    """Grouped tree models (``kind`` 'forest' or 'boosting') of every fold's bags, and the standardised held-out rows.
 
-    Every (fold, bag) model, and with ``refit`` also ``bags`` models on all
-    rows (training set -1), is grown in the same jobs.  Returns the held-out
-    scores (mean bag probability; 0.5 where a fold had no model) and, with
-    ``refit``, the refitted model with its scaler for scoring new points.
+    A row trains in the sets of its column ``tsets``, by default all folds but its own.  With ``refit`` there
+    are also ``bags`` models on all rows (training set -1), and the model has their ``scaler``.
     """
     from sitelens.operators import trees
 
-    train_scaled, test_scaled = scaled_per_training_fold(frame, features, folds)
-    sets = cv_sets(frame, folds)
-    if trainable:
-        sets = sets.withColumn("tsets", F.when(F.col(trainable), F.col("tsets")).otherwise(F.array().cast("array<int>")))
+    train_scaled, test_scaled = scaled_per_training_fold(frame.drop("tsets"), features, folds)
+    sets = frame if "tsets" in frame.columns else cv_sets(frame, folds)
     if refit:
-        sets = sets.withColumn("tsets", F.concat(F.col("tsets"), F.array(F.lit(-1))))
-        all_scaler = fold_scalers(frame, features, None)
-        all_scaled = apply_scaler(frame, all_scaler, features, None).withColumn("fold", F.lit(-1))
+        scaler = fold_scalers(frame, features, None)
+        all_scaled = apply_scaler(frame.drop("tsets"), scaler, features, None).withColumn("fold", F.lit(-1))
         train_scaled = train_scaled.unionByName(all_scaled.select(*train_scaled.columns))
+        sets = sets.withColumn("tsets", F.when(F.size("tsets") > 0, F.concat(F.col("tsets"), F.array(F.lit(-1)))).otherwise(F.col("tsets")))
     mem = bag_membership(sets, bags=bags, seed=seed)
     train = mem.join(train_scaled.select(*SITE_KEY, F.col("fold").alias("tset"), *features), [*SITE_KEY, "tset"], "inner").select(
         "tset", "bag", F.struct(*SITE_KEY).alias("_rid"), F.col("s").alias("y"), "w", *features)
     fit = trees.fit_forest if kind == "forest" else trees.fit_boosting
     model = fit(train, ["tset", "bag"], features, seed=seed, **params)
+    return model | ({"scaler": scaler} if refit else {}), test_scaled
+
+
+def cv_bagged_trees(frame: DataFrame, features: list[str], kind: str, bags: int, seed: int = SEED, folds: int = FOLDS,
+                    refit: bool = False, trainable: str | None = None, **params) -> tuple[DataFrame, dict | None]:
+    """Held-out PU bagging with grouped tree models: (scores, refitted model).
+
+    The score is the mean bag probability, 0.5 where a fold had no model.  Rows where ``trainable`` is false
+    are scored but train no model.
+    """
+    from sitelens.operators import trees
+
+    if trainable:
+        frame = cv_sets(frame, folds).withColumn("tsets", F.when(F.col(trainable), F.col("tsets")).otherwise(F.array().cast("array<int>")))
+    model, test_scaled = fit_bagged_trees(frame, features, kind, bags, seed, folds, refit, **params)
     held = trees.predict(model, test_scaled.withColumn("tset", F.col("fold")), ["tset"]).drop("tset")
-    held = held.withColumn("score", F.coalesce("score", F.lit(0.5)))
-    refitted = None
-    if refit:
-        refitted = dict(model)
-        refitted["scaler"] = all_scaler
-    return held, refitted
+    return held.withColumn("score", F.coalesce("score", F.lit(0.5))), model if refit else None
 
 
 def boosted_trees(rounds: int = 150, depth: int = 3, step: float = 0.1, seed: int = SEED):
