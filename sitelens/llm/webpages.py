@@ -35,8 +35,12 @@ _FOREIGN_NAMES = re.compile(
     r"(^|[\s_-])(ad|ads|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|popup|promo\w*|recommended|related|replies|reply|respond|sponsor\w*|widgets?)([\s_-]|$)", re.I)
 #: Names that tell of a layout's parts, or of the place of an article's heading, rather than of the box itself.
 _OTHER_NAMES = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[_-][\w-]+|(?:article|content|entry|page|post|story)[_-]*header)(?![\w-])", re.I)
-#: How firmly a box is marked: by a loose sign, by a name of something foreign, or by what it is.
-_LOOSE, _FOREIGN, _FIRM = 1, 2, 3
+#: Names that an article's own sections have too, as do all ids: they count inside an article only if the box is built like an aside.
+_TOPICS = re.compile(r"(?<![\w-])(?:[\w]+-)*(?:discussion|menu|navigation|recommended|related|replies|reply|respond)(?:-[\w]+)*(?![\w-])", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_COMMENT = re.compile(r"\.(?:[\w.-]*[._-])?(?:author|comment|message|reply|user)[\w-]*[^/]*$")
+#: How firmly a box is marked: by a topic's name, by a loose sign, by a name of something foreign, or by what it is.
+_TOPIC, _LOOSE, _FOREIGN, _FIRM = 1, 2, 3, 4
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|([^\s=/>\"']+)")
 
@@ -78,7 +82,16 @@ def _mark(tag: str, attributes: dict[str, str], in_article: bool) -> int:
         return _FIRM
     if tag == "header" and in_article:
         return 0
-    names = _OTHER_NAMES.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    if in_article and tag in _HEADINGS:
+        return 0
+    classes = _OTHER_NAMES.sub("", attributes.get("class", ""))
+    names = f"{classes} {_OTHER_NAMES.sub('', attributes.get('id', ''))}"
+    if in_article and tag not in ("article", "form", "main"):
+        if not (_FOREIGN_NAMES.search(names) or _ASIDE_NAMES.search(names)):
+            return 0
+        names = _TOPICS.sub("", classes)
+        if not (_FOREIGN_NAMES.search(names) or _ASIDE_NAMES.search(names)):
+            return _TOPIC
     if tag not in ("html", "body", "article", "main"):
         if _FOREIGN_NAMES.search(names):
             return _FOREIGN
@@ -91,8 +104,15 @@ def _settle_marks(page: Page) -> None:
     """Pass marks on to the boxes inside, except where the page's main text shows them to be wrong.
 
     A loosely marked box with most of the page's running text is no aside, nor is one with a foreign name that
-    holds the page's heading too.  An article inside a loosely marked box stands for itself.
+    holds the page's heading too.  An article inside a loosely marked box stands for itself.  A part of an
+    article that is named like an aside is one if it holds comments or a form or is mostly links.
     """
+    for i, box in enumerate(page.boxes):
+        if box.mark == _TOPIC:
+            inside = [b for b in page.boxes[i + 1 :] if b.open_at < box.close_at and b.path.startswith(box.path + "/")]
+            texts = page.blocks[box.open_at : box.close_at]
+            links = 2 * sum(linked for _, _, linked in texts) > sum(len(text) for _, text, _ in texts)
+            box.mark = _FOREIGN if links or any(b.tag == "form" or _COMMENT.search(b.path) for b in inside) else 0
     running, leads = [0] * len(page.boxes), [b.tag in ("h1", "main") for b in page.boxes]
     for i, text, linked in page.blocks:
         running[i] += max(0, len(text) - 2 * linked)

@@ -198,3 +198,23 @@ def test_articles_among_comments_stay_aside():
     # The comments are made up for this test.
     comments = "<article><p class='x'>" + "I quite agree with this. " * 40 + "</p></article>"
     assert webpages.text_at(webpages.read_page(f"<body><main><p>The article itself.</p></main><div id='comments'>{comments}</div></body>"), None) == "The article itself."
+
+
+def test_sections_of_an_article_keep_their_text_whatever_their_names():
+    # The page, its comment and its links are made up for this test.
+    sections = "".join(f"<section id='{x}'><h2 id='{x}-heading' class='{x}'>About {x}</h2><p class='text'>Words on {x} matter. </p></section>" for x in ("discussion", "related-work", "navigation", "replies", "sponsors"))
+    asides = ("<div id='comments'><div class='comment'><p>Nice one.</p></div></div><section class='related'><ul><li><a href='/1'>Another story</a></li></ul></section>"
+              "<div class='advert'>Buy this.</div><section id='reply'><form>Write here</form></section>")
+    read = webpages.read_page(f"<body><article><h1>Title</h1>{sections}<div class='discussion'>A plain discussion.</div>{asides}</article></body>")
+    text = webpages.text_at(read, webpages.best_container(read))
+    assert text.count("About ") == text.count("Words on ") == 5 and "A plain discussion." in text
+    assert not any(x in text for x in ("Nice one", "Another story", "Buy this", "Write here"))
+
+
+def test_pages_of_a_host_agree_on_the_container(spark):
+    # Made-up hosts: one page has a further box, so all of it looks like its text; the host's other pages outvote it.
+    page = lambda words, own: f"<body><div class='story s{words}'><p>{'Text of the story. ' * words}</p></div><div class='extra'><p>{'Own words here. ' * own}</p></div></body>"
+    rows = [(i, "https://a.example/x", page(40, 0)) for i in range(4)] + [(9, "http://www.A.example/y", page(20, 60)), (10, "https://b.example/", page(20, 60))]
+    found = {r.id: r.text for r in webpages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i].startswith("Text of") and "Own" not in found[i] for i in (0, 1, 2, 3, 9))
+    assert "Text of" in found[10] and "Own words" in found[10]
