@@ -61,8 +61,9 @@ def _grow_in_tasks(base: DataFrame, model_cols: list[str], grow) -> tuple[DataFr
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return grow(rows, key).assign(**dict(zip(model_cols, key)))[[*model_cols, "tree", "node", "f", "b", "value"]]
 
-    # The rows are few but take long, so each model gets its own task.
-    dealt = base.repartition(max(1, models), *model_cols).groupBy(*model_cols)
+    # The rows are few but take long, so they are spread over all cores.
+    tasks = max(1, min(models, 4 * base.sparkSession.sparkContext.defaultParallelism))
+    dealt = base.repartition(tasks, *model_cols).groupBy(*model_cols)
     nodes = dealt.applyInPandas(fit, f"{keys}, tree int, node int, f int, b int, value double").checkpoint(eager=True)
     leaf = F.col("f") < 0
     return (nodes.where(~leaf).withColumnRenamed("value", "gain"), nodes.where(leaf & (F.col("tree") >= 0)).drop("f", "b"),
@@ -250,6 +251,33 @@ def fit_boosting(rows: DataFrame, model_cols: list[str], features: list[str], *,
             "group": [*model_cols, "tree"], "model_cols": model_cols, "kind": "boosting", "prior": prior}
 
 
+def fit_candidates(rows: DataFrame, model_cols: list[str], features: list[str], kind: str, settings: list[dict], seed: int = 42) -> dict:
+    """Models of one kind ('forest' or 'boosting') under several settings at once, told apart by a first key ``candidate``.
+
+    ``settings`` are those of ``fit_forest`` or ``fit_boosting``, numbered in their order.
+    """
+    depth, edges = max(x["depth"] for x in settings), bin_edges(rows, features)
+    copies = with_bins(rows, features, edges).select(
+        F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))).alias("candidate"), *model_cols, F.col("y").cast("double").alias("_y"),
+        F.col("w").cast("double").alias("_w"), "_bins")
+    subset = max(1, math.ceil(math.sqrt(len(features))))
+
+    def grow(own: pd.DataFrame, key: tuple) -> pd.DataFrame:
+        if kind == "forest":
+            return tree_tasks.forest_nodes(own, key[1:], subset=subset, seed=seed, **settings[key[0]])
+        return tree_tasks.boosting_nodes(own, min_leaf=1, lam=1e-6, **settings[key[0]])
+
+    keys = ["candidate", *model_cols]
+    small = _grow_in_tasks(copies, keys, grow)
+    if small is None:
+        fit = fit_forest if kind == "forest" else fit_boosting
+        fitted = [fit(rows, model_cols, features, seed=seed, edges=edges, **own) for own in settings]
+        tables = [name for name in ("splits", "leaves", "prior") if name in fitted[0]]
+        small = [_union([model[name].withColumn("candidate", F.lit(k)) for k, model in enumerate(fitted)]) for name in tables]
+    model = {"splits": small[0], "leaves": small[1], "edges": edges, "features": features, "depth": depth, "group": [*keys, "tree"], "model_cols": keys, "kind": kind}
+    return model | ({"prior": small[2]} if kind == "boosting" else {})
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
