@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from sitelens.operators.common import SITE_KEY, attach_scalars
 from sitelens.plans.features import CORE_FEATURES, core_table, sites_frame
 from sitelens.plans.learning import feature_points
+from sitelens.plans.profile import target_scaler
 from sitelens.plans.site_master import site_master_table
-from sitelens.session import staged
+from sitelens.session import register_model, stage_path, staged
 
 K = 5
 STARTS = 15
@@ -120,17 +121,34 @@ def persona_table(spark: SparkSession, root: str) -> DataFrame:
     return staged(spark, root, "personas", build)
 
 
-def persona_centroids(spark: SparkSession, root: str) -> DataFrame:
-    """The saved centroids: one row per persona with its z-space coordinates (staged with the table)."""
-    def build():
-        model = persona_model(spark, root)
-        rows = [(n, *[float(v) for v in c]) for n, c in zip(model["names"], model["centroids"])]
-        return spark.createDataFrame(rows, ["persona", *CORE_FEATURES])
-    return staged(spark, root, "persona_centroids", build)
+def save_persona_model(spark: SparkSession, root: str) -> str:
+    """Save names, centroids and the scaler as one table (persona, feature, centroid, mean, deviation); returns its folder."""
+    model, scaler = persona_model(spark, root), target_scaler(core_table(spark, root)).first()
+    rows = [(name, f, float(centroid[i]), scaler[f"{f}__mu"], scaler[f"{f}__sd"])
+            for name, centroid in zip(model["names"], model["centroids"]) for i, f in enumerate(CORE_FEATURES)]
+    path = stage_path(spark, "persona-models", root)
+    spark.createDataFrame(rows, "persona string, feature string, centroid double, mean double, deviation double").coalesce(1).write.parquet(path)
+    register_model(spark, "personas", root, path)
+    return path
+
+
+def assign_saved_personas(points: DataFrame, saved: DataFrame) -> DataFrame:
+    """Distances d0.. and nearest persona of points with raw core features, by a saved model; null where a feature is."""
+    table = saved.toPandas()  # personas times features
+    scaler = table.drop_duplicates("feature").set_index("feature")
+    names = sorted(table.persona.unique())
+    centroids = table.pivot(index="persona", columns="feature", values="centroid").loc[names, CORE_FEATURES].to_numpy()
+    scaled = points.withColumns({f"_z_{f}": (F.col(f).cast("double") - F.lit(float(scaler["mean"][f]))) / F.lit(float(scaler.deviation[f])) for f in CORE_FEATURES})
+    out = assign_clusters(scaled, centroids, [f"_z_{f}" for f in CORE_FEATURES], names)
+    return out.withColumn("persona", F.when(F.col("d0").isNotNull(), F.col("persona"))).drop(*(f"_z_{f}" for f in CORE_FEATURES))
 
 
 def fit_personas(spark: SparkSession, root: str) -> DataFrame:
-    """Five named personas of target sites by k-means; every site assigned to its nearest persona."""
+    """Five named personas of target sites by k-means; every site assigned to its nearest persona.
+
+    Centroids, scaler and names are saved, so new sites can be assigned later.
+    """
+    save_persona_model(spark, root)
     return persona_table(spark, root).select(*SITE_KEY, "s", "persona", "d0", "d1", "d2", "d3", "d4")
 
 

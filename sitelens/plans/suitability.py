@@ -28,7 +28,7 @@ from sitelens.plans.personas import PERSONAS, CORE_PERSONAS, WEAK_PERSONAS, pers
 from sitelens.plans.profile import ENGINEERED, engineer_columns
 from sitelens.plans.ranking import bootstrap_auc_frame, with_percentile, with_quantile_bins
 from sitelens.plans.site_master import site_master_table
-from sitelens.session import shared_root, staged
+from sitelens.session import register_model, shared_root, staged
 from sitelens.sources.tables import read_table
 
 # Zone radius around campuses and the smallest zone that is scored.
@@ -152,6 +152,7 @@ def site_suitability(spark: SparkSession, root: str) -> DataFrame:
     new_points = point_features(spark, root, _opening_points(spark, root)).select("landmark_id", *engineer_columns())
     new_scores = score_with_tree_model(reloaded, new_points, ["landmark_id"])
     new_scores.write.parquet(f"{path}/new_point_scores")
+    register_model(spark, "site_suitability", root, path)
     pooled = auc(scores, [], "score_raw").collect()[0]["auc"]
     append_run(spark, "site_suitability", {"learner": "boosted_trees", **SITE_BOOSTING, "bags": BAGS, "folds": FOLDS,
                                            "model_path": path}, {"auc": pooled, "calibration": c})

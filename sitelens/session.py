@@ -13,6 +13,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -76,6 +77,24 @@ def staged(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def register_model(spark: SparkSession, kind: str, root: str, path: str) -> None:
+    """Note where a complete model of the tables in ``root`` was saved, so that later applications find it."""
+    row = [(root.rstrip("/"), path, time.time_ns())]
+    spark.createDataFrame(row, "root string, path string, saved long").coalesce(1).write.mode("append").parquet(f"{shared_root(spark)}/sitelens-models/index/{kind}")
+
+
+def latest_model(spark: SparkSession, kind: str, root: str) -> str | None:
+    """The folder of the last model of this kind saved for ``root``, if there is one."""
+    try:
+        known = spark.read.parquet(f"{shared_root(spark)}/sitelens-models/index/{kind}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = known.where(known.root == root.rstrip("/")).orderBy(known.saved.desc()).first()
+    return last and last.path
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitelens",
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for command-line runs and tests.
