@@ -127,6 +127,20 @@ def test_stages_accept_an_empty_table(spark, data_dir):
         assert stage(spark, empty, root).count() == 0, name
 
 
+def test_stages_leave_columns_of_any_name_alone(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    names = ["id", "kept", "kept_id", "n_bytes", "benchmark_hit", "mix_rate", "component"]
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("doc_id < 60")
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names}).checkpoint()
+    for title, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, root)
+        last = title == corpus_pipeline.STAGES[-1][0]
+        assert last or out.columns == docs.columns, title
+        held = ["mix_rate_before" if last and name == "mix_rate" else name for name in names]
+        rows = out.select("doc_id", *held).collect()
+        assert rows and all(row[new] == f"{name}{row.doc_id}" for row in rows for name, new in zip(names, held)), title
+
+
 def test_cutting_repeats_keeps_further_columns(spark):
     rows = [(1, "one text", 8, 2**62 + 1, ["a"], "en"), (2, "another", 7, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, crawl long, tags array<string>, lang string")
