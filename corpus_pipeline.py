@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -15,12 +18,36 @@ from sitelens.llm.suffixes import remove_repeats, whole_characters
 from sitelens.session import write_stage
 
 
+#: The columns that stages know; others go through under names that no operator uses.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def with_any_columns(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage for documents whose further columns may have any name.
+
+    They come back unchanged.  Where the stage adds a column of the same name, the old one gets the ending ``_before``.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        passed = {name: f"further_{k}" for k, name in enumerate(c for c in docs.columns if c not in COLUMNS)}
+        if not passed:
+            return stage(spark, docs, root)
+        out = stage(spark, docs.withColumnsRenamed(passed), root)
+        added = set(out.columns) - set(passed.values())
+        return out.withColumnsRenamed({new: f"{name}_before" if name in added else name for name, new in passed.items()})
+
+    return run_stage
+
+
+@with_any_columns
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
     model = fit_quality(docs, read_table(spark, root, "labels"))
     return docs.where(quality_score(F.col("text"), model) >= 0.3)
 
 
+@with_any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that of the smallest id; rows of one id stay together."""
     groups = simhash_groups(docs)
@@ -28,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
+@with_any_columns
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that a document of a smaller id holds too."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
@@ -37,6 +65,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return kept.withColumns({"n_chars": F.length("text").cast("long")} | {c: F.col(c).cast(kind) for c, kind in whole.items()}).select(docs.columns)
 
 
+@with_any_columns
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut words that stand inside a benchmark item."""
     hits = benchmark_hits(F.col("text"), read_table(spark, root, "benchmark"))
@@ -44,6 +73,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
     return cleaned.drop("benchmark_hit").withColumn("n_chars", F.length("text").cast("long"))
 
 
+@with_any_columns
 def weigh_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add how often to take each document for an even mix of languages."""
     return balanced_languages(docs)
