@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.operators.common import SITE_KEY, attach_scalars
+from sitelens.operators.peers import euclidean, great_circle_km, peer_means, shared_label_rate
 from sitelens.plans.features import CORE_FEATURES, core_table, sites_frame
 from sitelens.plans.learning import feature_points
 from sitelens.plans.profile import target_scaler
@@ -251,22 +252,12 @@ def geographic_cohesion(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("_c") / F.col("n")).alias("modal_share"))
 
 
-# Reference points per cluster used for silhouette; all points when a cluster is smaller.
-SILHOUETTE_SAMPLE = 2000
+def validity_indices(points: DataFrame, features: list[str], label: str = "persona") -> DataFrame:
+    """Silhouette, Davies–Bouldin and Calinski–Harabasz of a labelled point set (Euclidean), each exact.
 
-
-def validity_indices(points: DataFrame, features: list[str], label: str = "persona", sample: int = SILHOUETTE_SAMPLE,
-                     seed: int = SEED) -> DataFrame:
-    """Silhouette, Davies–Bouldin and Calinski–Harabasz of a labelled point set (Euclidean).
-
-    Davies–Bouldin and Calinski–Harabasz use centroid aggregates and are
-    exact.  Silhouette compares every point with the reference points of
-    every cluster; a cluster larger than ``sample`` is represented by a
-    seeded hash sample of that size, so the pair count grows linearly with
-    the points.  With clusters of at most ``sample`` points it is exact.
+    Davies–Bouldin and Calinski–Harabasz use centroid aggregates.  Silhouette compares every point with all
+    others, block by block.  Points alone in their cluster and points that coincide with all others count 0.
     """
-    from sitelens.operators.sampling import unit_hash
-
     pts = points.select(*SITE_KEY, F.col(label).alias("_lab"), *features)
     cent = pts.groupBy("_lab").agg(F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f"_c_{f}") for f in features])
     glob = pts.agg(*[F.avg(f).alias(f"_g_{f}") for f in features])
@@ -292,25 +283,12 @@ def validity_indices(points: DataFrame, features: list[str], label: str = "perso
                        for b in cs if b != a)
             vals.append(best)
         db = float(np.mean(vals))
-    # silhouette: mean distance from each point to the reference points of every cluster
-    u = unit_hash(F.lit(seed), *[F.col(c) for c in SITE_KEY])
-    wr = Window.partitionBy("_lab").orderBy(u, *SITE_KEY)
-    ref = pts.withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= sample).select(
-        F.col("_lab").alias("_rl"), *[F.col(f).alias(f"_r_{f}") for f in features], F.col("source").alias("_rs"),
-        F.col("source_id").alias("_rid"))
-    labels = [r["_lab"] for r in crows]
-    q = pts.withColumn("_rl", F.explode(F.array(*[F.lit(x) for x in labels])))
-    pr = q.join(ref, "_rl", "inner").where(~((F.col("source") == F.col("_rs")) & (F.col("source_id") == F.col("_rid"))))
-    dd = F.sqrt(sum((F.pow(F.col(f) - F.col(f"_r_{f}"), 2) for f in features), F.lit(0.0)))
-    md = pr.groupBy(*SITE_KEY, "_lab", "_rl").agg(F.avg(dd).alias("_md"))
-    per = md.groupBy(*SITE_KEY, "_lab").agg(
-        F.max(F.when(F.col("_rl") == F.col("_lab"), F.col("_md"))).alias("_a"),
-        F.min(F.when(F.col("_rl") != F.col("_lab"), F.col("_md"))).alias("_b"))
-    sizes = cent.select("_lab", "_n")
-    sil = per.join(F.broadcast(sizes), "_lab", "inner").select(
-        F.when((F.col("_n") <= 1) | F.col("_a").isNull() | F.col("_b").isNull(), F.lit(0.0)).otherwise(
-            (F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b"))).alias("_sv"))
-    total = sil.agg(F.sum("_sv").alias("_t")).collect()[0]["_t"]
+    apart = peer_means(pts, SITE_KEY, "_lab", F.array(*features), euclidean).groupBy(*SITE_KEY).agg(
+        F.max(F.when(F.col("_lab") == F.col("peer_group"), F.col("mean"))).alias("_a"),
+        F.min(F.when(F.col("_lab") != F.col("peer_group"), F.col("mean"))).alias("_b"))
+    larger = F.greatest("_a", "_b")
+    sil = F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull() & (larger > 0), (F.col("_b") - F.col("_a")) / larger).otherwise(0.0)
+    total = apart.agg(F.sum(sil).alias("_t")).collect()[0]["_t"]
     silhouette = ((total or 0.0) / n) if n and k > 1 else None
     spark = points.sparkSession
     return spark.createDataFrame([(silhouette, db, ch, int(n), int(k))],
@@ -389,7 +367,10 @@ def tag_by_keyword(spark: SparkSession, root: str, keywords: list[str] = KEYWORD
 
 
 def sweep_k(spark: SparkSession, root: str, ks: range = range(2, 9)) -> DataFrame:
-    """Validity indices for k = 2..8 under k-means, Gaussian mixture (with BIC) and divisive clustering."""
+    """Validity indices for k = 2..8 under k-means, Gaussian mixture (with BIC) and divisive clustering.
+
+    Where there are no more targets than clusters, the indices are null.
+    """
     from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
 
     t = feature_points(spark, root).where(F.col("s") == 1).select(*SITE_KEY, *CORE_FEATURES).cache()
@@ -399,6 +380,7 @@ def sweep_k(spark: SparkSession, root: str, ks: range = range(2, 9)) -> DataFram
     rows = []
     for k in ks:
         if n <= k:
+            rows += [(method, k, None, None) for method in ("kmeans", "mixture", "divisive")]
             continue
         cents = best_kmeans(t, CORE_FEATURES, k=k)
         lab = assign_clusters(t, cents, CORE_FEATURES, [f"k{i}" for i in range(k)])
@@ -418,20 +400,19 @@ def sweep_k(spark: SparkSession, root: str, ks: range = range(2, 9)) -> DataFram
         rows.append(("divisive", k, bl, None))
     out = []
     for method, k, lab, bic in rows:
-        v = validity_indices(lab, CORE_FEATURES).collect()[0]
-        out.append((method, k, v["silhouette"], v["davies_bouldin"], v["calinski_harabasz"], bic))
+        v = validity_indices(lab, CORE_FEATURES).collect()[0][:3] if lab is not None else (None, None, None)
+        out.append((method, k, *v, bic))
     t.unpersist()
     vec.unpersist()
     return spark.createDataFrame(out, "method string, k int, silhouette double, davies_bouldin double, calinski_harabasz double, bic double")
 
 
-def cluster_stability(spark: SparkSession, root: str, refits: int = 100, frac: float = 0.8, peers: int = 200) -> DataFrame:
+def cluster_stability(spark: SparkSession, root: str, refits: int = 100, frac: float = 0.8) -> DataFrame:
     """How often target pairs clustered together stay together over k-means refits on 80% subsamples.
 
     Each refit's subsample is a seeded hash draw; labels of every refit are
-    computed in one pass against the refit's broadcast centroids.  Each site
-    is compared with up to ``peers`` hash-chosen peers of its persona (all
-    peers when the persona is smaller), so the work grows linearly.
+    computed in one pass against the refit's centroids.  Each site is
+    compared with all peers of its persona, block by block.
     """
     from sitelens.operators.sampling import unit_hash
 
@@ -454,24 +435,15 @@ def cluster_stability(spark: SparkSession, root: str, refits: int = 100, frac: f
         dists = F.array(*[F.struct(F.sqrt(sum((F.pow(F.col(f) - F.lit(float(c[j][i])), 2) for i, f in enumerate(CORE_FEATURES)), F.lit(0.0))).alias("d"),
                                    F.lit(j).alias("n")) for j in range(len(c))])
         labs.append(F.when(inside, F.array_min(dists)["n"]))
-    lab = pt.select(*SITE_KEY, "persona", F.array(*labs).alias("_labs")).cache()
-    wr = Window.partitionBy("persona").orderBy(unit_hash(F.lit(SEED + 1), *[F.col(c) for c in SITE_KEY]), *SITE_KEY)
-    peer = lab.withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= peers).select(
-        F.col("persona"), F.col("source").alias("_ps"), F.col("source_id").alias("_pid"), F.col("_labs").alias("_plabs"))
-    pairs = lab.join(peer, "persona", "inner").where(~((F.col("source") == F.col("_ps")) & (F.col("source_id") == F.col("_pid"))))
-    both = F.aggregate(F.zip_with("_labs", "_plabs", lambda a, b: F.when(a.isNotNull() & b.isNotNull(), 1).otherwise(0)), F.lit(0), lambda s, x: s + x)
-    same = F.aggregate(F.zip_with("_labs", "_plabs", lambda a, b: F.when(a.isNotNull() & b.isNotNull() & (a == b), 1).otherwise(0)), F.lit(0), lambda s, x: s + x)
-    pr = pairs.select(*SITE_KEY, "persona", both.alias("_both"), same.alias("_same")).where(F.col("_both") > 0)
-    site = pr.groupBy(*SITE_KEY, "persona").agg(F.avg(F.col("_same") / F.col("_both")).alias("_st"))
+    site = peer_means(pt, SITE_KEY, "persona", F.array(*labs), shared_label_rate, within=True)
     sizes = pt.groupBy("persona").agg(F.count(F.lit(1)).alias("n"))
-    out = sizes.join(site.groupBy("persona").agg(F.avg("_st").alias("stability")), "persona", "left")
+    out = sizes.join(site.groupBy("persona").agg(F.avg("mean").alias("stability")), "persona", "left")
     return out.select("persona", F.col("n").cast("bigint").alias("n"), "stability")
 
 
 def feature_set_ablation(spark: SparkSession, root: str) -> DataFrame:
     """Personas with and without standardised coordinates: silhouette, agreement and geographic spread."""
     from sitelens.plans.profile import adjusted_rand
-    from sitelens.functions.geo import haversine_km
 
     pts = feature_points(spark, root).where(F.col("s") == 1)
     base = persona_table(spark, root).where(F.col("s") == 1).select(*SITE_KEY, "persona")
@@ -489,13 +461,9 @@ def feature_set_ablation(spark: SparkSession, root: str) -> DataFrame:
 
     def spread(labels: DataFrame, col: str) -> float | None:
         a = labels.join(coords, SITE_KEY).select(*SITE_KEY, F.col(col).alias("_c"), "lat", "lon")
-        w = Window.partitionBy("_c").orderBy(F.xxhash64(*[F.col(c) for c in SITE_KEY]), *SITE_KEY)
-        ref = a.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= SILHOUETTE_SAMPLE).select(
-            "_c", F.col("source").alias("_s2"), F.col("source_id").alias("_i2"), F.col("lat").alias("_la"), F.col("lon").alias("_lo"))
-        p = a.join(ref, "_c").where(~((F.col("source") == F.col("_s2")) & (F.col("source_id") == F.col("_i2"))))
-        per = p.groupBy("_c").agg(F.avg(haversine_km("lat", "lon", "_la", "_lo")).alias("_m"), F.countDistinct(*SITE_KEY).alias("_n"))
-        r = per.agg((F.sum(F.col("_m") * F.col("_n")) / F.sum("_n")).alias("s")).collect()[0]["s"]
-        return r
+        pairs = peer_means(a, SITE_KEY, "_c", F.array("lat", "lon"), great_circle_km, within=True)
+        per = pairs.groupBy("_c").agg(F.avg("mean").alias("_m"), F.count("mean").alias("_n"))
+        return per.agg((F.sum(F.col("_m") * F.col("_n")) / F.sum("_n")).alias("s")).collect()[0]["s"]
 
     s1 = spread(base, "persona")
     s2 = spread(lab2, "persona2")
