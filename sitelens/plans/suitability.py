@@ -10,8 +10,10 @@ append their parameters and metrics to a run-history table.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
+import operator
 import time
 import uuid
 
@@ -291,9 +293,9 @@ def persona_mix_frame(spark: SparkSession, root: str) -> DataFrame:
     pers = persona_table(spark, root).select(*SITE_KEY, "persona")
     boro = site_master_table(spark, root).select(*SITE_KEY, "borough")
     j = sites.join(pers, SITE_KEY, "left").join(boro, SITE_KEY, "left")
-    counts = j.where(F.col("persona").isNotNull()).groupBy("district").pivot("persona", PERSONAS).agg(F.count(F.lit(1))).fillna(0, PERSONAS)
+    counts = j.groupBy("district").agg(*(F.count_if(F.col("persona") == p).alias(p) for p in PERSONAS))
     tot = sum((F.col(p) for p in PERSONAS[1:]), F.col(PERSONAS[0]))
-    shares = counts.select("district", *[(F.col(p) / tot).alias(f"share_{p.lower()}") for p in PERSONAS])
+    shares = counts.select("district", *[F.try_divide(F.col(p), tot).alias(f"share_{p.lower()}") for p in PERSONAS])
     ent = -sum((F.when(F.col(f"share_{p.lower()}") > 0, F.col(f"share_{p.lower()}") * F.log(F.col(f"share_{p.lower()}"))).otherwise(0.0)
                 for p in PERSONAS), F.lit(0.0)) / F.lit(math.log(len(PERSONAS)))
     dom_p = _mode(j, "district", "persona", "dominant_persona")
@@ -307,14 +309,21 @@ def persona_mix_frame(spark: SparkSession, root: str) -> DataFrame:
         "score", F.col("bin").cast("int").alias("decile"))
 
 
+def checked_mix(mix: DataFrame) -> DataFrame:
+    """The table as given; raises if a district's shares do not sum to 1, as without any persona, or a join left nulls."""
+    total = sum((F.col(f"share_{p.lower()}") for p in PERSONAS[1:]), F.col("share_c0"))
+    gaps = [F.col(c).isNull() for c in ("dominant_persona", "dominant_borough", "score", "decile")]
+    wrong = functools.reduce(operator.or_, gaps, F.coalesce(F.abs(total - F.lit(1.0)) > 1e-9, F.lit(True)))
+    bad = mix.where(wrong).first()
+    if bad:
+        raise InvariantViolation(f"district {bad['district']} has shares not summing to 1 or a missing value")
+    return mix
+
+
 def district_persona_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per district: persona shares, dominant persona and borough, entropy, core and weak shares, score and decile."""
     out = staged(spark, root, "district_persona_mix", lambda: persona_mix_frame(spark, root))
-    total = sum((F.col(f"share_{p.lower()}") for p in PERSONAS[1:]), F.col("share_c0"))
-    bad = out.where((F.abs(total - F.lit(1.0)) > 1e-9) | F.col("score").isNull() | F.col("decile").isNull()).limit(1).collect()
-    if bad:
-        raise InvariantViolation(f"district {bad[0]['district']} has shares not summing to 1 or a missing score")
-    return out
+    return checked_mix(out)
 
 
 def decile_persona_summary(spark: SparkSession, root: str) -> DataFrame:
