@@ -8,6 +8,7 @@ target shares; projected gradient steps find them, each of which sums one small
 from __future__ import annotations
 
 import warnings
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,14 +35,15 @@ class DomainClassifier:
     likelihood: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[str], sizes: dict[str, int], smoothing: float = 0.1) -> DomainClassifier:
-        """Learn words from texts with their labels; ``sizes`` says how many documents each domain has in all."""
-        domains, numbers = sorted(set(labels)), {}
-        rows = [[numbers.setdefault(w, len(numbers) + 1) for w in text.lower().split()] for text in texts]
-        counts = np.full((len(numbers) + 1, len(domains)), smoothing)
-        for row, label in zip(rows, labels):
-            np.add.at(counts[:, domains.index(label)], row, 1)
-        likelihood = np.log(counts / counts.sum(0))
+    def fit(cls, counts: list[tuple[str, str, int]], sizes: dict[str, int], smoothing: float = 0.1) -> DomainClassifier:
+        """Learn from how often each word occurs in each domain: (word, domain, occurrences); ``sizes`` are the domains' documents."""
+        domains, numbers = sorted(sizes), {}
+        column = {d: i for i, d in enumerate(domains)}
+        places = [(numbers.setdefault(word, len(numbers) + 1), column[domain]) for word, domain, _ in counts]
+        table = np.full((len(numbers) + 1, len(domains)), smoothing)
+        for place, (_, _, n) in zip(places, counts):
+            table[place] += n
+        likelihood = np.log(table / table.sum(0))
         likelihood[0] = 0
         return cls(domains, np.log([sizes[d] / sum(sizes.values()) for d in domains]), numbers, likelihood)
 
@@ -55,8 +57,20 @@ class DomainClassifier:
         return weight / weight.sum(), len(words)
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_TRAINING_ROWS, max_chars: int = 10_000) -> DomainClassifier:
-    """Learn every domain that a labelled document has, from the first ``max_chars`` characters of some of its documents.
+def word_counts(text: Column) -> Column:
+    """Map column: how often each lower-cased word of the whole text occurs; a null text has none."""
+
+    @F.arrow_udf("map<string,long>")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            counts = [list(Counter((x or "").lower().split()).items()) for part in text_slices(texts) for x in part]
+            yield pa.array(counts, pa.map_(pa.string(), pa.int64()))
+
+    return count(text)
+
+
+def fit_domains(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_TRAINING_ROWS) -> DomainClassifier:
+    """Learn every domain that a labelled document has, from the whole texts of some of its documents.
 
     Each domain is learnt from an equal part of ``max_rows``, chosen by a hash of the id, but from up to
     ``LEAST_OF_DOMAIN`` documents where there are many domains.
@@ -70,9 +84,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = labelled.withColumn("place", F.dense_rank().over(order)).where(
         F.col("place") <= max(LEAST_OF_DOMAIN, max_rows // len(sizes))).select("id", "label").distinct()
-    rows = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, max_chars).alias("text")).join(F.broadcast(chosen), "id").groupBy(
-        "id", "label").agg(F.min("text").alias("text")).collect()
-    return DomainClassifier.fit([r.text or "" for r in rows], [r.label for r in rows], sizes)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    counts = texts.select("label", F.explode(word_counts(F.col("text"))).alias("word", "n")).groupBy("word", "label").agg(F.sum("n").alias("n"))
+    return DomainClassifier.fit([tuple(r) for r in counts.orderBy("word", "label").collect()], sizes)
 
 
 def domain_shares(text: Column, model: DomainClassifier) -> Column:
