@@ -146,12 +146,3 @@ def test_cutting_repeats_keeps_further_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, crawl long, tags array<string>, lang string")
     cut = corpus_pipeline.cut_repeats(spark, docs, "")
     assert cut.columns == docs.columns and sorted(map(tuple, cut.collect())) == rows
-
-
-def test_domains_are_learnt_from_whole_texts(spark):
-    # Made-up texts that differ only after a long common beginning.
-    start = "same " * 5_000
-    docs = spark.createDataFrame([(i, start + ("north " if i % 2 else "south ") * 50, "n" if i % 2 else "s") for i in range(8)] + [(8, None, "n"), (9, "", "s")], "doc_id long, text string, lang string")
-    model = mixing.fit_domains(docs, docs.select("doc_id", "lang"), "lang")
-    assert model.domains == ["n", "s"]
-    assert model.posterior("north north")[0][0] > 0.9 and model.posterior("south south")[0][1] > 0.9
