@@ -31,3 +31,17 @@ def test_rim_of_a_circle_is_measured_in_a_fine_raster():
     a, b = 37.5 + rng.normal(0, 0.003, 4000), 127 + rng.normal(0, 0.003, 4000)
     got = spatial.sums_within(lat, lon, a, b, np.ones((4000, 1), np.int64), 0.3)[:, 0]
     assert got.tolist() == [sum(hav(x, y, p, q) <= 0.3 for p, q in zip(a, b)) for x, y in zip(lat, lon)]
+
+
+def test_first_search_radius_follows_the_crowd(spark):
+    rnd = random.Random(6)
+    crowd = [(i, 37.5 + rnd.uniform(0, 0.002), 127.0 + rnd.uniform(0, 0.002)) for i in range(2000)]
+    right = spark.createDataFrame([*crowd, (5000, 37.9, 127.5)], "b long, blat double, blon double")
+    radius = spatial._first_radius(right, "blat", "blon", 2.0, 8, spatial.EARTH_RADIUS_KM)
+    assert radius < 0.05
+    left = spark.createDataFrame([(1, 37.501, 127.001), (2, 37.8, 127.4), (3, 37.5, 127.1)], "a long, lat double, lon double")
+    near = spatial.nearest_k(left, right, 2, left_key=["a"], right_order=["b"], right_lat="blat", right_lon="blon")
+    got = {(r.a, r["rank"]): r.b for r in near.collect()}
+    for a, lat, lon in left.collect():
+        order = sorted((hav(lat, lon, x, y), b) for b, x, y in [*crowd, (5000, 37.9, 127.5)])
+        assert [got[a, 1], got[a, 2]] == [b for _, b in order[:2]]
