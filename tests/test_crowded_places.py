@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from sitelens.operators import spatial
+from sitelens.plans.districts import dbscan_frame
 from test_operators import hav
 
 
@@ -45,3 +46,29 @@ def test_first_search_radius_follows_the_crowd(spark):
     for a, lat, lon in left.collect():
         order = sorted((hav(lat, lon, x, y), b) for b, x, y in [*crowd, (5000, 37.9, 127.5)])
         assert [got[a, 1], got[a, 2]] == [b for _, b in order[:2]]
+
+
+def test_districts_equal_brute_force(spark):
+    rnd = random.Random(7)
+    spots = [(37.5 + rnd.gauss(0, 0.001), 127.0 + rnd.gauss(0, 0.001)) for _ in range(150)]
+    spots += [(37.5 + rnd.uniform(-0.02, 0.02), 127.0 + rnd.uniform(-0.02, 0.02)) for _ in range(350)]
+    spots += spots[:5]
+    rows = [("registry", i, 0, *p) for i, p in enumerate(spots)]
+    got = {r.source_id: (r.core, r.district) for r in dbscan_frame(spark.createDataFrame(
+        rows, "source string, source_id long, s int, lat double, lon double"), 0.25, 5).collect()}
+    near = [[j for j, q in enumerate(spots) if hav(*p, *q, r=6371.0) <= 0.25] for p in spots]
+    core = [len(n) >= 5 for n in near]
+    label = [i if c else None for i, c in enumerate(core)]
+    for i in range(len(spots)):
+        if core[i] and label[i] == i:
+            todo = [i]
+            while todo:
+                for j in near[todo.pop()]:
+                    if core[j] and label[j] > i:
+                        label[j] = i
+                        todo.append(j)
+    name = lambda i: f"registry:{i}"
+    for i in range(len(spots)):
+        around = [name(label[j]) for j in near[i] if core[j]]
+        assert got[i] == (core[i], name(label[i]) if core[i] else min(around, default=None))
+    assert len({d for _, d in got.values()}) > 3
