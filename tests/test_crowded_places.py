@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sitelens.operators import spatial
 from sitelens.plans.districts import dbscan_frame
@@ -48,6 +49,27 @@ def test_first_search_radius_follows_the_crowd(spark):
         assert [got[a, 1], got[a, 2]] == [b for _, b in order[:2]]
 
 
+def test_search_in_a_crowd_keeps_few_pairs_and_finds_the_nearest_allowed_row(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "FIRST_POINTS", 100)
+    monkeypatch.setattr(spatial, "POINTS_PER_TILE", 150)
+    monkeypatch.setattr(spatial, "PLACES_PER_TILE", 40)
+    rnd = random.Random(8)
+    rows = [(i, i % 7, 37.5 + rnd.gauss(0, 0.002), 127.0 + rnd.gauss(0, 0.002)) for i in range(600)]
+    rows += [(1000 + i, g, lat, lon) for i, g, lat, lon in rows[:40]] + [(5000, 3, 37.52, 127.02)]
+    left = spark.createDataFrame(rows, "a long, g long, lat double, lon double")
+    right = left.toDF("b", "h", "blat", "blon")
+    near = spatial.nearest_k(left, right, 2, left_key=["a"], right_order=["b"], right_lat="blat", right_lon="blon",
+                             exclude=(F.col("a") == F.col("b")) | (F.col("g") != F.col("h"))).collect()
+    got = {(r.a, r["rank"]): r.b for r in near}
+    assert len(got) == len(near) == 2 * len(rows)
+    for a, g, lat, lon in rows[::9]:
+        order = sorted((hav(lat, lon, x, y), b) for b, h, x, y in rows if h == g and b != a)
+        assert [got[a, 1], got[a, 2]] == [b for _, b in order[:2]]
+    monkeypatch.setattr(spatial, "POINTS_PER_TILE", 10_000)
+    spots = left.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).distinct()
+    assert spatial._nearest_points(spots, spots.toDF("_lat", "_lon"), 1, 0.5, spatial.EARTH_RADIUS_KM).count() == spots.count()  # each is its own nearest
+
+
 def test_districts_equal_brute_force(spark):
     rnd = random.Random(7)
     spots = [(37.5 + rnd.gauss(0, 0.001), 127.0 + rnd.gauss(0, 0.001)) for _ in range(150)]
