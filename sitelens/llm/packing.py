@@ -25,6 +25,7 @@ from sitelens.llm.batches import read_table, text_slices
 from sitelens.llm.tokens import PIECE, cut_long
 
 GROUP_BYTES = 4 << 20  #: text that is packed together; its tokens are at most as many
+LOOKED_UP_AT_ONCE = 2 << 20  #: characters of texts whose pieces are looked up together
 QUADRATIC = 1 / 2048  #: cost of a pair of tokens that attend to each other, in costs of a token's other work
 
 
@@ -38,18 +39,41 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.cache_size = cache_size
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._encode_part, cut_long(text)))
-
-    def _encode_part(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
+        added = {i: len(x.content.encode()) for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = {i: len(x) for x, i in self.tokenizer.get_vocab(with_added_tokens=False).items()} | added
+        self.token_bytes = np.zeros(max(vocabulary, default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary)] = list(vocabulary.values())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; short texts are looked up together, long ones part by part."""
+        if sum(map(len, texts)) > LOOKED_UP_AT_ONCE:
+            return [b"".join(self._look_up([part])[0] for part in cut_long(text)) for text in texts]
+        return self._look_up(texts)
+
+    def _look_up(self, texts: list[str]) -> list[bytes]:
+        pieces = [PIECE.findall(text) for text in texts]
         if len(self.known) > self.cache_size:
             self.known.clear()
-        if new := [piece for piece in set(pieces) if piece not in self.known]:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((piece, np.array(x.ids, "<u4").tobytes()) for piece, x in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, pieces))
+        if new := [piece for piece in set().union(*pieces) if piece not in self.known]:
+            # pieces that begin with white space can follow one another in one text
+            self._learn_joined([piece for piece in new if piece[0] in " \n" and not piece.isspace()])
+            rest = [piece for piece in new if piece not in self.known]
+            encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            self.known.update((piece, np.array(x.ids, "<u4").tobytes()) for piece, x in zip(rest, encoded))
+        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+
+    def _learn_joined(self, pieces: list[str]) -> None:
+        """Encode pieces as one text and cut its ids where pieces end; learns nothing if a token does not end there."""
+        if not pieces:
+            return
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(piece.encode("utf-8", "surrogatepass")) for piece in pieces])
+        reached = np.cumsum(self.token_bytes[ids])
+        cuts = np.searchsorted(reached, ends) + 1
+        if not len(ids) or cuts[-1] != len(ids) or (reached[cuts - 1] != ends).any():
+            return
+        data, cuts = ids.tobytes(), (4 * cuts).tolist()
+        self.known.update((piece, data[start:stop]) for piece, start, stop in zip(pieces, [0, *cuts], cuts))
 
 
 @lru_cache(maxsize=1)
@@ -119,8 +143,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             row = 0
             for texts in text_slices(batch.column(1)):
                 rows, starts, parts, totals = [], [], [], []
-                for text in texts:
-                    ids = encoder.encode(text) + end
+                for ids in encoder.encode(texts):
+                    ids += end
                     for start in range(0, len(ids), 4 * capacity):
                         rows.append(row)
                         starts.append(start // 4)

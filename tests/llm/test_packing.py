@@ -72,6 +72,18 @@ def test_packed_documents_hold_the_ids_of_the_library(spark):
         assert own.length.sum() <= 1024 and int(own.length.sum()).bit_count() == 1
 
 
+def test_new_words_are_encoded_in_one_text():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        text = file.read()
+    encoder, library = packing.PieceEncoder(text), Tokenizer.from_str(text)
+    pieces = [" one", "\n\nStraße", "  \U0001f600!?", " a<|endoftext|>b", " 42"]
+    encoder._learn_joined(pieces)
+    assert {piece: np.frombuffer(ids, "<u4").tolist() for piece, ids in encoder.known.items()} == {
+        piece: library.encode(piece, add_special_tokens=False).ids for piece in pieces}
+
+
 def test_empty_table_and_capacity(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([], "doc_id long, text string")
