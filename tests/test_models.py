@@ -8,6 +8,7 @@ settings.
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sitelens.operators import trees
@@ -70,3 +71,14 @@ def test_forests_separate_and_unknown_groups_have_no_score(spark):
     held = trees.predict(model, rows.withColumn("tset", F.lit(1) - F.col("tset")), ["tset"]).toPandas()
     assert held.score[held.y == 1].mean() > held.score[held.y == 0].mean() + 0.3
     assert trees.predict(model, rows.withColumn("tset", F.lit(7)), ["tset"]).where("score is not null").count() == 0
+
+
+def test_trees_are_not_gathered_to_score_rows(spark, monkeypatch):
+    rows = _bag_rows(spark)
+    model = trees.fit_boosting(rows, ["tset", "bag"], ["a", "b", "c"], rounds=4, depth=3, step=0.3)
+    together = trees.predict(model, rows, ["tset"]).orderBy("_rid").toPandas().score
+    monkeypatch.setattr(trees, "ROWS_SCORED_TOGETHER", 30)
+    with monkeypatch.context() as only_here:
+        only_here.setattr(type(rows), "toPandas", lambda table: pytest.fail("a table of trees came to one process"))
+        spread = trees.predict(model, rows, ["tset"])
+    assert spread.orderBy("_rid").toPandas().score.equals(together)
