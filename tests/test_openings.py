@@ -22,6 +22,13 @@ def openings(spark, monkeypatch):
     monkeypatch.setattr(ranking, "radius_pairs", lambda *_, **__: pytest.fail("pairs of openings and sites were listed"))
 
 
+def test_openings_are_judged_by_their_nearest_zone(spark, openings):
+    rows = {r.landmark_id: r for r in ranking.new_opening_hit_rate(spark, "").collect()}
+    assert {k: r.members for k, r in rows.items()} == {1: 2, 2: 1, 3: 0}
+    assert rows[1].mean_score == pytest.approx(0.25) and rows[2].mean_score == pytest.approx(0.6) and rows[3].mean_score is None
+    assert {k: r.hit for k, r in rows.items()} == {1: False, 2: True, 3: False} and rows[1].hit_rate == pytest.approx(1 / 3)
+
+
 def test_openings_are_placed_by_the_food_around_them(spark, openings, monkeypatch):
     shops = spark.createDataFrame([(0.0, 0.1 / DEGREE_KM, "음식")] * 5 + [(0.0, 0.2 / DEGREE_KM, "소매"), (None, None, "음식")], "lat double, lon double, major_category string")
     monkeypatch.setattr(ranking, "read_table", lambda *_: shops)
