@@ -29,6 +29,11 @@ def test_openings_are_judged_by_their_nearest_zone(spark, openings):
     assert {k: r.hit for k, r in rows.items()} == {1: False, 2: True, 3: False} and rows[1].hit_rate == pytest.approx(1 / 3)
 
 
+def test_recalled_openings_have_a_top_site_nearby(spark, openings):
+    rows = {r.top_pct: (r.openings, r.recalled) for r in ranking.new_opening_recall(spark, "").collect()}
+    assert rows == {5: (3, 0), 10: (3, 0), 20: (3, 0), 30: (3, 0), 50: (3, 1)}
+
+
 def test_openings_are_placed_by_the_food_around_them(spark, openings, monkeypatch):
     shops = spark.createDataFrame([(0.0, 0.1 / DEGREE_KM, "음식")] * 5 + [(0.0, 0.2 / DEGREE_KM, "소매"), (None, None, "음식")], "lat double, lon double, major_category string")
     monkeypatch.setattr(ranking, "read_table", lambda *_: shops)
