@@ -39,3 +39,13 @@ def test_openings_are_placed_by_the_food_around_them(spark, openings, monkeypatc
     monkeypatch.setattr(ranking, "read_table", lambda *_: shops)
     rows = {r.landmark_id: (r.score, r.pct) for r in ranking.percentile_against(spark, "").collect()}
     assert rows == {1: (0.5, 50.0), 2: (0.0, 0.0), 3: (0.0, 0.0)}
+
+
+def test_copies_of_rows_for_folds_are_not_kept(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=200)
+    rows = [("a", i, int(v + rng.normal() > 0), i % 5, float(v)) for i, v in enumerate(x)]
+    frame = spark.createDataFrame(rows, "source string, source_id long, s int, fold int, u double")
+    monkeypatch.setattr(type(frame), "persist", lambda *_: pytest.fail("training rows were kept"))
+    scores = learning.out_of_fold_frame(frame, ["u"]).select("s", "score").toPandas()
+    assert len(scores) == 200 and scores.score[scores.s == 1].mean() > scores.score[scores.s == 0].mean() + 0.1
