@@ -49,3 +49,13 @@ def test_copies_of_rows_for_folds_are_not_kept(spark, monkeypatch):
     monkeypatch.setattr(type(frame), "persist", lambda *_: pytest.fail("training rows were kept"))
     scores = learning.out_of_fold_frame(frame, ["u"]).select("s", "score").toPandas()
     assert len(scores) == 200 and scores.score[scores.s == 1].mean() > scores.score[scores.s == 0].mean() + 0.1
+
+
+def test_radii_are_compared_without_stations(spark, monkeypatch):
+    sites = spark.createDataFrame([("a", 1, 1, 0.0, 0.0), ("a", 2, 0, 1.0, 1.0)], "source string, source_id long, s int, lat double, lon double")
+    stops = spark.createDataFrame([(1, 0.0, 0.2 / DEGREE_KM), (2, 0.0, 0.4 / DEGREE_KM)], "stop_id long, lat double, lon double")
+    monkeypatch.setattr(features, "sites_frame", lambda *_: sites)
+    monkeypatch.setattr(features, "bus_points", lambda *_: stops)
+    monkeypatch.setattr(features, "station_points", lambda *_: pytest.fail("stations are no input"))
+    row = profile.compare_radius_variants(spark, "").first()
+    assert (row.mean_300, row.mean_500, row.mean_diff, row.median_diff) == (0.5, 1.0, 0.5, 0.5) and row.r_500 == pytest.approx(1)
